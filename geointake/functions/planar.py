@@ -68,6 +68,8 @@ class Shape:
             x0.append(rx[:-1][keep]); y0.append(ry[:-1][keep])
             x1.append(rx[1:][keep]); y1.append(ry[1:][keep])
             owner.append(np.full(int(keep.sum()), part))
+        firsts = ring_starts[rings > 0] if len(rings) else np.array([], int)
+        self.ring_x, self.ring_y = self.xs[firsts], self.ys[firsts]
         cat = lambda a: np.concatenate(a) if a else np.array([], dtype=float)
         self.x0, self.y0, self.x1, self.y1 = cat(x0), cat(y0), cat(x1), cat(y1)
         self.edge_part = np.concatenate(owner).astype(int) if owner else np.array([], int)
@@ -208,6 +210,14 @@ def within(a: Shape, b: Shape) -> bool:
     if not a.has_edges:
         loc = b.locate(a.xs, a.ys)
         return bool((loc >= BOUNDARY).all() and (loc == INTERIOR).any())
+    corners = b.locate(a.x0, a.y0)
+    if (corners == OUTSIDE).any():
+        return False
+    if (corners == INTERIOR).all() and not edges_touch(a, b):
+        # Every vertex strictly inside and no edge meets b's boundary, so each
+        # ring of b lies wholly inside or wholly outside a; one inside (a hole
+        # of b enclosed by a) means a is not within b.
+        return not bool((a.locate(b.ring_x, b.ring_y) == INTERIOR).any())
     if (a.piece_locations(b) == OUTSIDE).any():
         return False
     if (b.piece_locations(a) == INTERIOR).any():
@@ -246,6 +256,30 @@ def _edge_tests(a: Shape, b: Shape):
     return (px, py, qx, qy, rx, ry, sx, sy), (o1, o2, o3, o4)
 
 
+def edges_touch(a: Shape, b: Shape) -> bool:
+    """Whether any edge of ``a`` shares a point with any edge of ``b``."""
+    if not (a.has_edges and b.has_edges):
+        return False
+    # Cheap box test first: only edge pairs whose boxes meet are examined.
+    ax0, ax1 = np.minimum(a.x0, a.x1)[:, None], np.maximum(a.x0, a.x1)[:, None]
+    ay0, ay1 = np.minimum(a.y0, a.y1)[:, None], np.maximum(a.y0, a.y1)[:, None]
+    bx0, bx1 = np.minimum(b.x0, b.x1)[None, :], np.maximum(b.x0, b.x1)[None, :]
+    by0, by1 = np.minimum(b.y0, b.y1)[None, :], np.maximum(b.y0, b.y1)[None, :]
+    near = (ax0 <= bx1) & (bx0 <= ax1) & (ay0 <= by1) & (by0 <= ay1)
+    if not near.any():
+        return False
+    i, j = np.nonzero(near)
+    px, py, qx, qy = a.x0[i], a.y0[i], a.x1[i], a.y1[i]
+    rx, ry, sx, sy = b.x0[j], b.y0[j], b.x1[j], b.y1[j]
+    o1 = orient(px, py, qx, qy, rx, ry).astype(int)
+    o2 = orient(px, py, qx, qy, sx, sy).astype(int)
+    o3 = orient(rx, ry, sx, sy, px, py).astype(int)
+    o4 = orient(rx, ry, sx, sy, qx, qy).astype(int)
+    collinear = (o1 == 0) & (o2 == 0)
+    # Box overlap already holds, so collinear pairs overlap.
+    return bool((((o1 * o2 <= 0) & (o3 * o4 <= 0)) | collinear).any())
+
+
 def intersects(a: Shape, b: Shape) -> bool:
     """Whether the closed areas (or points) of two shapes share a point."""
     if a.empty or b.empty:

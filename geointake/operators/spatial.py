@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from geointake.functions import geometry as G
 from geointake.functions import planar
+from geointake.session import ensure_checkpoint_dir
 
 DEFAULT_CELL = 0.01
 
@@ -111,17 +112,27 @@ def distance_udf(px: pd.Series, py: pd.Series, xs: pd.Series, ys: pd.Series,
     return pd.Series(out, dtype="object")
 
 
+FLAT_PARTS = ("xs", "ys", "rings", "parts")
+
+
 def flat_args(prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}_{k}") for k in ("xs", "ys", "rings", "parts")]
+    return [F.col(f"{prefix}_{k}") for k in FLAT_PARTS]
 
 
 def polygon_layer(df: DataFrame, key: str, text_col: str = "geometry") -> DataFrame:
-    """Distinct features with a non-empty geometry: key, geom and bounds."""
-    return (
-        with_geometry(df.select(key, text_col).dropDuplicates([key]), text_col)
-        .where(F.col("xmin").isNotNull())
-        .select(key, "geom", "xmin", "ymin", "xmax", "ymax")
+    """Distinct features with a non-empty geometry, parsed once and checkpointed.
+
+    Columns: key, geom, xmin, ymin, xmax, ymax and the flat kernel arrays
+    ``g_xs``, ``g_ys``, ``g_rings``, ``g_parts``.  Checkpointing keeps the
+    parse from being re-inlined into every later filter and join branch.
+    """
+    parsed = with_geometry(df.select(key, text_col).dropDuplicates([key]), text_col)
+    layer = parsed.where(F.col("xmin").isNotNull()).select(
+        key, "geom", "xmin", "ymin", "xmax", "ymax",
+        *[v.alias(k) for k, v in G.flat_columns("geom", "g").items()],
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    return layer.checkpoint(eager=True)
 
 
 def _small_enough(layer: DataFrame) -> bool:
@@ -191,8 +202,11 @@ def pair_test(
 ) -> DataFrame:
     """Attach both geometries to candidate pairs and run an exact pair test."""
     small = _small_enough(outer)
-    inner_geo = inner.select(inner_key, *[v.alias(k) for k, v in G.flat_columns("geom", "a").items()])
-    outer_geo = outer.select(outer_key, *[v.alias(k) for k, v in G.flat_columns("geom", "b").items()])
+    # Spread candidates over all tasks before the Python test; the pair keys
+    # are two numbers, so this shuffle is cheap even when pairs are many.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), inner_key)
+    inner_geo = inner.select(inner_key, *[F.col(f"g_{k}").alias(f"a_{k}") for k in FLAT_PARTS])
+    outer_geo = outer.select(outer_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
     joined = pairs.join(inner_geo, inner_key).join(_maybe_broadcast(outer_geo, small), outer_key)
     return joined.select(
         inner_key, outer_key, udf(*flat_args("a"), *flat_args("b")).alias(result)
@@ -240,7 +254,7 @@ def points_in_polygons(
         (F.col(x) >= F.col("xmin")) & (F.col(x) <= F.col("xmax"))
         & (F.col(y) >= F.col("ymin")) & (F.col(y) <= F.col("ymax"))
     ).select(*point_key, x, y, polygon_key)
-    geo = polygons.select(polygon_key, *[v.alias(k) for k, v in G.flat_columns("geom", "b").items()])
+    geo = polygons.select(polygon_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
     located = cand.join(_maybe_broadcast(geo, small), polygon_key).withColumn(
         "loc", locate_point_udf(F.col(x), F.col(y), *flat_args("b"))
     )
