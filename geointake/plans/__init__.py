@@ -7,6 +7,21 @@ Some jobs come with a plain-SQL statement of what they return, kept as a
 from importlib import resources
 
 
-def statement_sql(name: str) -> str:
-    """The SQL text stating what job ``name`` returns."""
+# Shared bodies a statement can include by writing {name} where a subquery goes.
+SHARED = ("checked_file_lines", "checked_app_reports")
+
+
+def _read(name: str) -> str:
     return (resources.files(__name__) / f"{name}.sql").read_text()
+
+
+def statement_sql(name: str) -> str:
+    """The SQL text stating what job ``name`` returns, shared bodies included."""
+    text = _read(name)
+    for shared in SHARED:
+        text = text.replace("{" + shared + "}", _read(shared))
+    return text
+
+
+def has_statement(name: str) -> bool:
+    return (resources.files(__name__) / f"{name}.sql").is_file()
