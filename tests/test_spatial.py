@@ -105,3 +105,136 @@ def test_within_join_plan_has_no_nested_loop(spark, sf001):
     plan = districts.footprints_within_districts(folder.footprints, folder.districts)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def _jts_layer(spark, df, key):
+    jts = Jts(spark)
+    out = {}
+    for r in df.select(key, "geometry").collect():
+        if r.geometry is None or not json.loads(r.geometry)["coordinates"]:
+            continue
+        out[r[key]] = jts.read(geojson_to_wkt(r.geometry))
+    return out
+
+
+def _valid_points(spark, data_dir):
+    from geointake.plans.ingest import valid_file_reports
+
+    rows = valid_file_reports(DataFolder(spark, data_dir)).select(
+        "file_id", "line_no", "bin", "longitude", "latitude"
+    ).collect()
+    return rows
+
+
+def _point(spark, x, y):
+    return Jts(spark).read(f"POINT ({x!r} {y!r})")
+
+
+def test_point_in_footprint_matches_jts(spark, sf001):
+    import math
+
+    from geointake.plans import placement
+
+    folder = DataFolder(spark, sf001)
+    shapes = _jts_layer(spark, folder.footprints.dropDuplicates(["doitt_id"]), "doitt_id")
+    by_bin = {}
+    for r in folder.footprints.select("bin", "doitt_id").distinct().collect():
+        if r.bin is not None:
+            by_bin.setdefault(r.bin, set()).add(r.doitt_id)
+    want = {}
+    for r in _valid_points(spark, sf001):
+        if r.bin not in by_bin:
+            continue
+        if r.longitude is None or r.latitude is None or math.isnan(r.longitude) or math.isnan(r.latitude):
+            want[(r.file_id, r.line_no)] = None
+            continue
+        p = _point(spark, r.longitude, r.latitude)
+        want[(r.file_id, r.line_no)] = any(shapes[d].covers(p) for d in by_bin[r.bin] if d in shapes)
+    got = {(r.file_id, r.line_no): r.inside for r in placement.report_point_in_footprint(spark, sf001).collect()}
+    assert got == want
+
+
+def test_point_district_matches_jts(spark, sf001):
+    import math
+
+    from geointake.plans import placement
+
+    folder = DataFolder(spark, sf001)
+    shapes = _jts_layer(spark, folder.districts, "object_id")
+    want = set()
+    for r in _valid_points(spark, sf001):
+        if r.longitude is None or r.latitude is None or math.isnan(r.longitude) or math.isnan(r.latitude):
+            continue
+        p = _point(spark, r.longitude, r.latitude)
+        want |= {(r.file_id, r.line_no, d) for d, g in shapes.items() if g.covers(p)}
+    got = {tuple(r) for r in placement.report_point_district(spark, sf001).collect()}
+    assert got == want
+
+
+def test_footprint_distance_matches_jts(spark, sf001):
+    import math
+
+    from geointake.plans import placement
+
+    folder = DataFolder(spark, sf001)
+    shapes = _jts_layer(spark, folder.footprints.dropDuplicates(["doitt_id"]), "doitt_id")
+    by_bin = {}
+    for r in folder.footprints.select("bin", "doitt_id").distinct().collect():
+        if r.bin is not None:
+            by_bin.setdefault(r.bin, set()).add(r.doitt_id)
+    want = {}
+    for r in _valid_points(spark, sf001):
+        if r.longitude is None or r.latitude is None or math.isnan(r.longitude) or math.isnan(r.latitude):
+            continue
+        p = _point(spark, r.longitude, r.latitude)
+        for d in by_bin.get(r.bin, ()):
+            if d in shapes:
+                want[(r.file_id, r.line_no, d)] = shapes[d].distance(p)
+    got = {(r.file_id, r.line_no, r.doitt_id): r.distance for r in placement.report_footprint_distance(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-12
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_district_adjacency_matches_jts(spark, request, folder_name):
+    from geointake.plans import placement
+
+    folder = DataFolder(spark, request.getfixturevalue(folder_name))
+    shapes = _jts_layer(spark, folder.districts, "object_id")
+    want = {}
+    ids = sorted(shapes)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            if shapes[a].intersects(shapes[b]):
+                want[(a, b)] = shapes[a].intersection(shapes[b]).getDimension() >= 1
+    got = {(r.object_id_a, r.object_id_b): r.shares_edge for r in placement.district_adjacency(spark, folder.data_dir).collect()}
+    assert got == want
+
+
+def test_building_clusters_match_jts(spark, sf001):
+    from geointake.plans import placement
+
+    folder = DataFolder(spark, sf001)
+    shapes = _jts_layer(spark, folder.footprints.dropDuplicates(["doitt_id"]), "doitt_id")
+    parent = {k: k for k in shapes}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    ids = sorted(shapes)
+    for i, a in enumerate(ids):
+        ea = shapes[a].getEnvelopeInternal()
+        for b in ids[i + 1:]:
+            if ea.intersects(shapes[b].getEnvelopeInternal()) and shapes[a].intersects(shapes[b]):
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for k in ids:
+        groups.setdefault(find(k), []).append(k)
+    want = {k: (min(g), len(g)) for g in groups.values() for k in g}
+    got = {r.doitt_id: (r.cluster_id, r.cluster_size) for r in placement.building_clusters(spark, sf001).collect()}
+    assert got == want
