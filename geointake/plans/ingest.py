@@ -159,14 +159,18 @@ def valid_file_reports(folder: DataFolder, validator: Validator | None = None) -
     return routed.where(F.col(TARGET) == "valid").drop(TARGET)
 
 
-def app_report_fields(app_reports: DataFrame) -> DataFrame:
-    """The typed app feed in stored names; time_updated is received_at."""
+def app_report_fields(app_reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed app feed in stored names; time_updated is received_at.
+
+    ``keep`` names further columns to pass through unchanged.
+    """
     return app_reports.select(
         "report_id",
         "address", "city", F.col("zip_code").alias("zip"),
         *BOOLEAN_FIELDS, "bin", "latitude", "longitude",
         F.col("received_at").cast("timestamp_ntz").alias("time_updated"),
         "submitted_at",
+        *keep,
     )
 
 
