@@ -143,3 +143,18 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doitt_id"), F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"),
     )
+
+
+def nearest_footprint_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For valid lines whose BIN no footprint carries: the nearest footprint to the point."""
+    from geointake.operators.nearest import nearest_for_points
+
+    folder = DataFolder(spark, data_dir)
+    known = folder.footprints.where(F.col("bin").isNotNull()).select("bin").distinct()
+    lines = valid_file_reports(folder).join(known, "bin", "left_anti").where(_has_point()).select(
+        "file_id", "line_no", "longitude", "latitude"
+    )
+    fps = footprint_polygons(folder.footprints)
+    nearest = nearest_for_points(lines, ["file_id", "line_no"], fps, "doitt_id")
+    bins = folder.footprints.select("doitt_id", F.col("bin").alias("footprint_bin")).dropDuplicates(["doitt_id"])
+    return nearest.join(bins, "doitt_id").select("file_id", "line_no", "doitt_id", "footprint_bin", "distance")

@@ -238,3 +238,28 @@ def test_building_clusters_match_jts(spark, sf001):
     want = {k: (min(g), len(g)) for g in groups.values() for k in g}
     got = {r.doitt_id: (r.cluster_id, r.cluster_size) for r in placement.building_clusters(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf001"])
+def test_nearest_footprint_matches_brute_force(spark, request, folder_name):
+    import math
+
+    from geointake.plans import placement
+
+    data_dir = request.getfixturevalue(folder_name)
+    folder = DataFolder(spark, data_dir)
+    shapes = _jts_layer(spark, folder.footprints.dropDuplicates(["doitt_id"]), "doitt_id")
+    known = {r.bin for r in folder.footprints.select("bin").distinct().collect() if r.bin is not None}
+    want = {}
+    for r in _valid_points(spark, data_dir):
+        if r.bin in known or r.longitude is None or r.latitude is None:
+            continue
+        if math.isnan(r.longitude) or math.isnan(r.latitude):
+            continue
+        p = _point(spark, r.longitude, r.latitude)
+        want[(r.file_id, r.line_no)] = min((shapes[d].distance(p), d) for d in shapes)
+    got = {(r.file_id, r.line_no): (r.distance, r.doitt_id)
+           for r in placement.nearest_footprint_for_unmatched(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (dist, fid) in want.items():
+        assert got[k][1] == fid and abs(got[k][0] - dist) <= 1e-12
