@@ -25,15 +25,16 @@ OUTSIDE, BOUNDARY, INTERIOR = -1, 0, 1
 
 def orient(ax, ay, bx, by, cx, cy) -> np.ndarray:
     """Sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear (exact)."""
-    ax, ay, bx, by, cx, cy = np.broadcast_arrays(
-        *(np.asarray(v, dtype=float) for v in (ax, ay, bx, by, cx, cy))
-    )
     left = (bx - ax) * (cy - ay)
     right = (by - ay) * (cx - ax)
-    det = left - right
+    det = np.asarray(left - right, dtype=float)
     sign = np.sign(det).astype(np.int8)
     unsure = np.abs(det) <= _ORIENT_BOUND * (np.abs(left) + np.abs(right))
     if unsure.any():
+        # Rare: only now pay for full-shape copies of the inputs.
+        ax, ay, bx, by, cx, cy = np.broadcast_arrays(
+            *(np.asarray(v, dtype=float) for v in (ax, ay, bx, by, cx, cy))
+        )
         for idx in zip(*np.nonzero(unsure)):
             fa, fb, fc, fd, fe, ff = (Fraction(float(v[idx])) for v in (ax, ay, bx, by, cx, cy))
             exact = (fc - fa) * (ff - fb) - (fd - fb) * (fe - fa)

@@ -30,7 +30,7 @@ def upper_simple(c: str | Column) -> Column:
     map it to the single capital sharp s, which this keeps.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.regexp_replace(c, "ß", "ẞ"))
+    return F.upper(F.translate(c, "ß", "ẞ"))
 
 
 def clean_text(c: str | Column) -> Column:

@@ -66,12 +66,24 @@ def _shape(xs, ys, rings, parts) -> planar.Shape | None:
 
 
 def _pair_udf(test, return_type=T.BooleanType()):
+    """A pandas UDF over (key_a, shape_a..., key_b, shape_b...) running ``test``.
+
+    Shapes are built once per key within an Arrow batch, so a district
+    meeting many footprints is assembled once, not once per pair.
+    """
+
     @F.pandas_udf(return_type)
-    def run(ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
-            bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
+    def run(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
+            kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
+        cache_a: dict = {}
+        cache_b: dict = {}
         out = []
-        for row in zip(ax, ay, ar, ap, bx, by, br, bp):
-            a, b = _shape(*row[:4]), _shape(*row[4:])
+        for row in zip(ka, ax, ay, ar, ap, kb, bx, by, br, bp):
+            if row[0] not in cache_a:
+                cache_a[row[0]] = _shape(*row[1:5])
+            if row[5] not in cache_b:
+                cache_b[row[5]] = _shape(*row[6:10])
+            a, b = cache_a[row[0]], cache_b[row[5]]
             out.append(None if a is None or b is None else test(a, b))
         return pd.Series(out, dtype="object")
 
@@ -220,7 +232,8 @@ def pair_test(
     outer_geo = outer.select(outer_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
     joined = pairs.join(inner_geo, inner_key).join(_maybe_broadcast(outer_geo, small), outer_key)
     return joined.select(
-        inner_key, outer_key, udf(*flat_args("a"), *flat_args("b")).alias(result)
+        inner_key, outer_key,
+        udf(F.col(inner_key), *flat_args("a"), F.col(outer_key), *flat_args("b")).alias(result),
     )
 
 

@@ -102,15 +102,21 @@ def accepted_lines(lines: DataFrame, rejections: DataFrame | None = None) -> Dat
     return lines.join(rejections.select("file_id"), "file_id", "left_anti")
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Bind the ten fields by position to the stored names and parse them."""
+def typed_lines(lines: DataFrame, accepted: bool = True) -> DataFrame:
+    """Bind the ten fields by position to the stored names and parse them.
+
+    Lines of accepted files hold only decimal text, NaN or nothing in their
+    number cells, so a plain cast parses them; ``accepted=False`` applies
+    the strict parser (malformed text becomes null) to unchecked lines.
+    """
     keep = [c for c in lines.columns if c not in TEXT_FIELDS]
     typed = []
     for field, stored in zip(TEXT_FIELDS, STORED_FIELDS):
         if field in BOOLEAN_FIELDS:
             typed.append(parse_boolean(field).alias(stored))
         elif field in NUMBER_FIELDS:
-            typed.append(parse_double(field).alias(stored))
+            value = F.col(field).try_cast("double") if accepted else parse_double(field)
+            typed.append(value.alias(stored))
         else:
             typed.append(F.col(field).alias(stored))
     return lines.select(*keep, *typed)
@@ -190,31 +196,43 @@ def valid_app_reports(app_reports: DataFrame, validator: Validator | None = None
 
 
 def file_counts(
-    report_files: DataFrame, report_rows: DataFrame, routed: DataFrame
+    report_files: DataFrame,
+    report_rows: DataFrame,
+    routed_counts: DataFrame,
 ) -> DataFrame:
-    """Per file: status, lines and how many went to valid, invalid or nowhere."""
+    """Per file: status, lines and how many went to valid, invalid or nowhere.
+
+    ``routed_counts`` holds per file the valid_rows and invalid_rows; lines
+    of an accepted file that reached neither table had an undecided verdict.
+    """
     lines = report_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     rejected = file_rejections(report_rows).select("file_id", F.lit(True).alias("rejected"))
-    routed_counts = routed.groupBy("file_id").agg(
-        F.count_if(F.col(TARGET) == "valid").alias("valid_rows"),
-        F.count_if(F.col(TARGET) == "invalid").alias("invalid_rows"),
-        F.count_if(F.col(TARGET).isNull()).alias("dropped_rows"),
-    )
-    return (
+    joined = (
         report_files.select("file_id", "delivered_at")
         .join(lines, "file_id", "left")
         .join(rejected, "file_id", "left")
         .join(routed_counts, "file_id", "left")
-        .select(
-            "file_id",
-            "delivered_at",
-            F.when(F.col("rejected"), F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
-            F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-            *[
-                F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                for c in ("valid_rows", "invalid_rows", "dropped_rows")
-            ],
-        )
+    )
+    n = F.coalesce("lines", F.lit(0)).cast("long")
+    v = F.coalesce("valid_rows", F.lit(0)).cast("long")
+    i = F.coalesce("invalid_rows", F.lit(0)).cast("long")
+    is_rejected = F.coalesce("rejected", F.lit(False))
+    return joined.select(
+        "file_id",
+        "delivered_at",
+        F.when(is_rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+        n.alias("lines"),
+        v.alias("valid_rows"),
+        i.alias("invalid_rows"),
+        F.when(is_rejected, F.lit(0).cast("long")).otherwise(n - v - i).alias("dropped_rows"),
+    )
+
+
+def routed_file_counts(routed: DataFrame) -> DataFrame:
+    """Per file_id: valid_rows and invalid_rows of routed lines."""
+    return routed.groupBy("file_id").agg(
+        F.count_if(F.col(TARGET) == "valid").alias("valid_rows"),
+        F.count_if(F.col(TARGET) == "invalid").alias("invalid_rows"),
     )
 
 
@@ -228,29 +246,22 @@ def ingest_file_batch(
     """Ingest one batch of delivered files into ``store``; return per-file counts.
 
     The counts carry cumulative table totals after each file in delivery
-    order, which are also logged for the batch's last file.
+    order; the totals after the batch are logged.
     """
-    routed = routed_file_reports(report_files, report_rows, validator, keep_unrouted=True)
-    store.write_batch(routed.where(F.col(TARGET).isNotNull()), batch_id)
+    routed = routed_file_reports(report_files, report_rows, validator)
+    store.write_batch(routed, batch_id)
     stored = store.read().where(F.col(BATCH) == str(batch_id))
-    counted = stored.select("file_id", TARGET).unionByName(
-        routed.where(F.col(TARGET).isNull()).select("file_id", TARGET)
-    )
-    counts = file_counts(report_files, report_rows, counted)
-    before = store.read().where(F.col(BATCH) != str(batch_id)).groupBy().agg(
-        F.count_if(F.col(TARGET) == "valid").alias("v"),
-        F.count_if(F.col(TARGET) == "invalid").alias("i"),
-    ).first()
+    counts = file_counts(report_files, report_rows, routed_file_counts(stored))
+    before = store.counts(before_batch=batch_id)
     cumulative = running_totals(
         counts, ["delivered_at", "file_id"], ["valid_rows", "invalid_rows"]
     ).withColumns(
         {
-            "valid_total": F.col("valid_rows_running") + F.lit(before["v"]),
-            "invalid_total": F.col("invalid_rows_running") + F.lit(before["i"]),
+            "valid_total": F.col("valid_rows_running") + F.lit(before["valid"]),
+            "invalid_total": F.col("invalid_rows_running") + F.lit(before["invalid"]),
         }
     ).drop("valid_rows_running", "invalid_rows_running")
-    totals = store.counts()
-    log.info("batch %s stored; tables now hold %s", batch_id, totals)
+    log.info("batch %s stored; tables now hold %s", batch_id, store.counts())
     return cumulative
 
 

@@ -20,6 +20,7 @@ from geointake.plans.ingest import (
     distinct_app_reports,
     file_counts,
     file_rejections,
+    routed_file_counts,
     routed_file_reports,
 )
 from geointake.session import new_work_dir
@@ -62,8 +63,8 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: accepted or rejected, and lines to valid, invalid or nowhere."""
     folder = DataFolder(spark, data_dir)
-    routed = routed_file_reports(folder.report_files, folder.report_rows, keep_unrouted=True)
-    counts = file_counts(folder.report_files, folder.report_rows, routed)
+    routed = routed_file_reports(folder.report_files, folder.report_rows)
+    counts = file_counts(folder.report_files, folder.report_rows, routed_file_counts(routed))
     return counts.select("file_id", "status", "lines", "valid_rows", "invalid_rows", "dropped_rows")
 
 
@@ -138,8 +139,8 @@ def zip_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending channel: files, rejected files, lines and verdict shares."""
     folder = DataFolder(spark, data_dir)
-    routed = routed_file_reports(folder.report_files, folder.report_rows, keep_unrouted=True)
-    per_file = file_counts(folder.report_files, folder.report_rows, routed).join(
+    routed = routed_file_reports(folder.report_files, folder.report_rows)
+    per_file = file_counts(folder.report_files, folder.report_rows, routed_file_counts(routed)).join(
         folder.report_files.select("file_id", "source"), "file_id"
     )
     per_source = per_file.groupBy("source").agg(

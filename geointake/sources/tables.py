@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than task slots (one big row group).
+
+    Per-row parsing and rule checks are CPU work; a table read as a single
+    split would run them in one task.  Large tables already arrive in many
+    splits and are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 class DataFolder:
     """Lazy access to the tables of one data folder."""
 
@@ -40,11 +53,11 @@ class DataFolder:
 
     @property
     def report_rows(self) -> DataFrame:
-        return self.table(REPORT_ROWS)
+        return spread_scan(self.table(REPORT_ROWS))
 
     @property
     def app_reports(self) -> DataFrame:
-        return self.table(APP_REPORTS)
+        return spread_scan(self.table(APP_REPORTS))
 
     @property
     def footprints(self) -> DataFrame:
