@@ -17,43 +17,40 @@ GEOMETRY_TYPE = T.StructType(
     [T.StructField("type", T.StringType()), T.StructField("coords", COORDS_TYPE)]
 )
 
-_HEAD = "struct<type:string, coordinates:string>"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def from_geojson(text: str | Column) -> Column:
-    """Parse GeoJSON geometry text into the geometry struct; null stays null.
+def geometry_from_variant(doc: str | Column, kind: str | Column) -> Column:
+    """The geometry struct from a parsed GeoJSON VARIANT and its ``type`` string."""
+    doc, kind = _col(doc), _col(kind)
 
-    The coordinate nesting depends on the type, so the coordinates are first
-    read as raw JSON text and then parsed with the type's own schema.
-    """
-    head = F.from_json(_col(text), _HEAD)
-    kind, raw = head["type"], head["coordinates"]
+    def coords_as(schema: str) -> Column:
+        return F.try_variant_get(doc, "$.coordinates", schema)
+
+    point = coords_as("array<double>")
     coords = (
-        F.when(kind == "Point", F.array(F.array(F.array(F.from_json(raw, "array<double>")))))
-        .when(
-            kind == "MultiPoint",
-            F.transform(F.from_json(raw, "array<array<double>>"), lambda p: F.array(F.array(p))),
-        )
-        .when(kind == "LineString", F.array(F.array(F.from_json(raw, "array<array<double>>"))))
-        .when(
-            kind == "MultiLineString",
-            F.transform(F.from_json(raw, "array<array<array<double>>>"), lambda ln: F.array(ln)),
-        )
-        .when(kind == "Polygon", F.array(F.from_json(raw, "array<array<array<double>>>")))
-        .when(kind == "MultiPolygon", F.from_json(raw, "array<array<array<array<double>>>>"))
+        F.when(kind == "Point", F.when(F.size(point) == 0, F.array().cast(COORDS_TYPE)).otherwise(
+            F.array(F.array(F.array(point)))))
+        .when(kind == "MultiPoint", F.transform(coords_as("array<array<double>>"), lambda p: F.array(F.array(p))))
+        .when(kind == "LineString", F.array(F.array(coords_as("array<array<double>>"))))
+        .when(kind == "MultiLineString", F.transform(coords_as("array<array<array<double>>>"), lambda ln: F.array(ln)))
+        .when(kind == "Polygon", F.array(coords_as("array<array<array<double>>>")))
+        .when(kind == "MultiPolygon", coords_as("array<array<array<array<double>>>>"))
     )
-    # A Point with no coordinates is empty, like a polygon with none.
-    coords = F.when(
-        (kind == "Point") & (F.size(F.from_json(raw, "array<double>")) == 0),
-        F.array().cast(COORDS_TYPE),
-    ).otherwise(coords)
     return F.when(kind.isNotNull(), F.struct(kind.alias("type"), coords.alias("coords")))
 
 
+def from_geojson(text: str | Column) -> Column:
+    """Parse GeoJSON geometry text into the geometry struct; null stays null.
+
+    Malformed text gives null.  For whole layers prefer
+    ``geointake.operators.spatial.with_geometry``, which parses each text once.
+    """
+    doc = F.try_parse_json(_col(text))
+    return geometry_from_variant(doc, F.try_variant_get(doc, "$.type", "string"))
+
+
 def positions(geom: str | Column) -> Column:
     """All positions of all rings, closing ones included."""
     return F.flatten(F.flatten(_col(geom)["coords"]))

@@ -329,3 +329,70 @@ def distance_to(shape: Shape, x: float, y: float) -> float:
     length2 = dx * dx + dy * dy
     t = np.clip(((x - shape.x0) * dx + (y - shape.y0) * dy) / length2, 0.0, 1.0)
     return float(np.min(np.hypot(x - (shape.x0 + t * dx), y - (shape.y0 + t * dy))))
+
+
+def within_many(b: Shape, axs, ays, arings, aparts) -> list:
+    """``within(a_i, b)`` for many polygonal shapes ``a_i`` against one ``b``.
+
+    The common cases are decided for all shapes at once: a vertex outside
+    ``b`` means False; every vertex strictly inside, no edge meeting ``b``'s
+    boundary and no ring of ``b`` inside the shape means True.  The rest
+    (``None`` here) need the exact per-pair test.
+    """
+    n = len(axs)
+    out: list = [None] * n
+    if n == 0 or b.empty or not b.has_edges:
+        return [False] * n
+    sizes = np.array([0 if x is None else len(x) for x in axs])
+    ring_counts = np.array([0 if r is None else len(r) for r in arings])
+    if sizes.sum() == 0:
+        return [False if s == 0 else None for s in sizes]
+    X = np.concatenate([np.asarray(x, dtype=float) for x, s in zip(axs, sizes) if s])
+    Y = np.concatenate([np.asarray(y, dtype=float) for y, s in zip(ays, sizes) if s])
+    owner_of_pos = np.repeat(np.arange(n), sizes)
+    rs = np.concatenate([np.asarray(r, dtype=int) for r, c in zip(arings, ring_counts) if c]) if ring_counts.sum() else np.array([], int)
+    ring_owner = np.repeat(np.arange(n), ring_counts)
+    ring_end = np.cumsum(rs) - 1
+    ring_start = ring_end - rs + 1
+    # Pairs with a ring that is short or not closed are left to the exact test.
+    bad_ring = (rs < 4) | (X[ring_start] != X[ring_end]) | (Y[ring_start] != Y[ring_end])
+    unsure = np.bincount(ring_owner[bad_ring], minlength=n) > 0
+    unsure |= sizes == 0
+    is_end = np.zeros(X.size, dtype=bool)
+    is_end[ring_end] = True
+    e0 = np.nonzero(~is_end)[0]
+    ex0, ey0, ex1, ey1 = X[e0], Y[e0], X[e0 + 1], Y[e0 + 1]
+    eowner = owner_of_pos[e0]
+    loc = b.locate(ex0, ey0)
+    any_out = np.bincount(eowner[loc == OUTSIDE], minlength=n) > 0
+    all_in = np.bincount(eowner[loc != INTERIOR], minlength=n) == 0
+    # Edges of the shapes that meet an edge of b (box test, then orientation).
+    lo_x, hi_x = np.minimum(ex0, ex1)[:, None], np.maximum(ex0, ex1)[:, None]
+    lo_y, hi_y = np.minimum(ey0, ey1)[:, None], np.maximum(ey0, ey1)[:, None]
+    blo_x, bhi_x = np.minimum(b.x0, b.x1)[None, :], np.maximum(b.x0, b.x1)[None, :]
+    blo_y, bhi_y = np.minimum(b.y0, b.y1)[None, :], np.maximum(b.y0, b.y1)[None, :]
+    near = (lo_x <= bhi_x) & (blo_x <= hi_x) & (lo_y <= bhi_y) & (blo_y <= hi_y)
+    touching = np.zeros(ex0.size, dtype=bool)
+    if near.any():
+        i, j = np.nonzero(near)
+        o1 = orient(ex0[i], ey0[i], ex1[i], ey1[i], b.x0[j], b.y0[j]).astype(int)
+        o2 = orient(ex0[i], ey0[i], ex1[i], ey1[i], b.x1[j], b.y1[j]).astype(int)
+        o3 = orient(b.x0[j], b.y0[j], b.x1[j], b.y1[j], ex0[i], ey0[i]).astype(int)
+        o4 = orient(b.x0[j], b.y0[j], b.x1[j], b.y1[j], ex1[i], ey1[i]).astype(int)
+        hit = ((o1 * o2 <= 0) & (o3 * o4 <= 0)) | ((o1 == 0) & (o2 == 0))
+        touching[i[hit]] = True
+    touch = np.bincount(eowner[touching], minlength=n) > 0
+    # A ring of b strictly inside a shape (even-odd over all the shape's edges).
+    ring_inside = np.zeros(n, dtype=bool)
+    for rx, ry in zip(b.ring_x, b.ring_y):
+        o = orient(ex0, ey0, ex1, ey1, rx, ry)
+        cross = ((ey0 <= ry) & (ey1 > ry) & (o > 0)) | ((ey1 <= ry) & (ey0 > ry) & (o < 0))
+        ring_inside |= (np.bincount(eowner, weights=cross, minlength=n) % 2) == 1
+    for k in range(n):
+        if unsure[k]:
+            continue
+        if any_out[k]:
+            out[k] = False
+        elif all_in[k] and not touch[k] and not ring_inside[k]:
+            out[k] = True
+    return out

@@ -34,7 +34,11 @@ BROADCAST_MAX_VERTICES = 5_000_000
 
 def with_geometry(df: DataFrame, text_col: str = "geometry", geom_col: str = "geom") -> DataFrame:
     """Add the parsed geometry struct and its bounding box columns."""
-    parsed = df.withColumn(geom_col, G.from_geojson(text_col))
+    # Parse once into a VARIANT column, then read the type and coordinates from it.
+    staged = df.withColumn("_doc", F.try_parse_json(text_col)).withColumn(
+        "_kind", F.try_variant_get("_doc", "$.type", "string")
+    )
+    parsed = staged.withColumn(geom_col, G.geometry_from_variant("_doc", "_kind")).drop("_doc", "_kind")
     return parsed.withColumns(G.bounds(geom_col))
 
 
@@ -90,7 +94,25 @@ def _pair_udf(test, return_type=T.BooleanType()):
     return run
 
 
-within_udf = _pair_udf(planar.within)
+@F.pandas_udf(T.BooleanType())
+def within_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
+               kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
+    """Containment of shape a in shape b, decided per outer feature in vectorized groups."""
+    out = pd.Series([None] * len(ka), dtype="object")
+    for key, idx in pd.Series(range(len(kb))).groupby(kb.values).groups.items():
+        rows = list(idx)
+        first = rows[0]
+        b = _shape(bx.iloc[first], by.iloc[first], br.iloc[first], bp.iloc[first])
+        if b is None:
+            continue
+        decided = planar.within_many(b, [ax.iloc[r] for r in rows], [ay.iloc[r] for r in rows],
+                                     [ar.iloc[r] for r in rows], [ap.iloc[r] for r in rows])
+        for r, verdict in zip(rows, decided):
+            if verdict is None:
+                a = _shape(ax.iloc[r], ay.iloc[r], ar.iloc[r], ap.iloc[r])
+                verdict = None if a is None else planar.within(a, b)
+            out.iloc[r] = verdict
+    return out
 intersects_udf = _pair_udf(planar.intersects)
 interiors_meet_udf = _pair_udf(planar.interiors_meet)
 shares_segment_udf = _pair_udf(planar.shares_segment)
@@ -138,13 +160,19 @@ def polygon_layer(df: DataFrame, key: str, text_col: str = "geometry") -> DataFr
     ``g_xs``, ``g_ys``, ``g_rings``, ``g_parts``.  Checkpointing keeps the
     parse from being re-inlined into every later filter and join branch.
     """
-    parsed = with_geometry(df.select(key, text_col).dropDuplicates([key]), text_col)
-    layer = parsed.where(F.col("xmin").isNotNull()).select(
+    # Hash-partitioning by the key first serves the deduplication with the
+    # same shuffle and keeps the parse spread over all partitions.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = df.select(key, text_col).repartition(partitions, key).dropDuplicates([key])
+    parsed = with_geometry(distinct, text_col)
+    layer = parsed.select(
         key, "geom", "xmin", "ymin", "xmax", "ymax",
         *[v.alias(k) for k, v in G.flat_columns("geom", "g").items()],
     )
     ensure_checkpoint_dir(df.sparkSession)
-    return layer.checkpoint(eager=True)
+    # Filter only after materializing: pushed below the projection, the test
+    # on xmin would parse every geometry a second time.
+    return layer.checkpoint(eager=True).where(F.col("xmin").isNotNull())
 
 
 def _small_enough(layer: DataFrame) -> bool:

@@ -61,7 +61,7 @@ class DataFolder:
 
     @property
     def footprints(self) -> DataFrame:
-        return self.table(FOOTPRINTS)
+        return spread_scan(self.table(FOOTPRINTS))
 
     @property
     def districts(self) -> DataFrame:
