@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from geointake.functions.parsing import boolean_ok, number_ok, parse_boolean, parse_double
 from geointake.operators.running import running_totals
 from geointake.operators.validation import TARGET, Validator, report_validator
-from geointake.session import new_work_dir
+from geointake.session import ensure_checkpoint_dir, new_work_dir
 from geointake.sources.report_store import BATCH, ReportStore
 from geointake.sources.tables import DataFolder
 
@@ -151,11 +151,12 @@ def routed_file_reports(
     report_rows: DataFrame,
     validator: Validator | None = None,
     keep_unrouted: bool = False,
+    rejections: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted lines with ``target`` 'valid' or 'invalid' and their provenance."""
     validator = validator or report_validator()
     lines = report_rows.select("file_id", "line_no", *TEXT_FIELDS)
-    stamped = stamp_from_manifest(typed_lines(accepted_lines(lines)), report_files)
+    stamped = stamp_from_manifest(typed_lines(accepted_lines(lines, rejections)), report_files)
     return validator.route(stamped, keep_unrouted=keep_unrouted)
 
 
@@ -199,6 +200,7 @@ def file_counts(
     report_files: DataFrame,
     report_rows: DataFrame,
     routed_counts: DataFrame,
+    rejections: DataFrame | None = None,
 ) -> DataFrame:
     """Per file: status, lines and how many went to valid, invalid or nowhere.
 
@@ -206,7 +208,8 @@ def file_counts(
     of an accepted file that reached neither table had an undecided verdict.
     """
     lines = report_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    rejected = file_rejections(report_rows).select("file_id", F.lit(True).alias("rejected"))
+    rejections = file_rejections(report_rows) if rejections is None else rejections
+    rejected = rejections.select("file_id", F.lit(True).alias("rejected"))
     joined = (
         report_files.select("file_id", "delivered_at")
         .join(lines, "file_id", "left")
@@ -248,10 +251,13 @@ def ingest_file_batch(
     The counts carry cumulative table totals after each file in delivery
     order; the totals after the batch are logged.
     """
-    routed = routed_file_reports(report_files, report_rows, validator)
+    # One small table of rejected files serves both the routing and the counts.
+    ensure_checkpoint_dir(report_rows.sparkSession)
+    rejections = file_rejections(report_rows).checkpoint(eager=True)
+    routed = routed_file_reports(report_files, report_rows, validator, rejections=rejections)
     store.write_batch(routed, batch_id)
     stored = store.read().where(F.col(BATCH) == str(batch_id))
-    counts = file_counts(report_files, report_rows, routed_file_counts(stored))
+    counts = file_counts(report_files, report_rows, routed_file_counts(stored), rejections)
     before = store.counts(before_batch=batch_id)
     cumulative = running_totals(
         counts, ["delivered_at", "file_id"], ["valid_rows", "invalid_rows"]
