@@ -85,8 +85,12 @@ def file_rejections(lines: DataFrame) -> DataFrame:
     Aggregated map-side, so even a file holding most lines shuffles one row
     per task.
     """
+    bad = bad_cell_count()
+    if "malformed" in lines.columns:
+        # A row with the wrong number of fields is a bad line of its file.
+        bad = bad + F.when(F.col("malformed"), 1).otherwise(0)
     return (
-        lines.select("file_id", "line_no", bad_cell_count().alias("bad"))
+        lines.select("file_id", "line_no", bad.alias("bad"))
         .where(F.col("bad") > 0)
         .groupBy("file_id")
         .agg(
@@ -271,6 +275,27 @@ def ingest_file_batch(
     return cumulative
 
 
+def csv_report_lines(lines: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Attach file ids to lines read from CSV files, matching file names to the manifest."""
+    named = lines.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1))
+    return named.join(report_files.select("file_id", "file_name"), "file_name").drop("file_name", "file_path")
+
+
+def ingest_csv_files(
+    spark: SparkSession,
+    paths,
+    report_files: DataFrame,
+    store: ReportStore,
+    batch_id: str | int,
+    validator: Validator | None = None,
+) -> DataFrame:
+    """Ingest delivered CSV files (named in the manifest) into ``store``; per-file counts."""
+    from geointake.sources.csv_reports import read_report_csv
+
+    lines = csv_report_lines(read_report_csv(spark, paths, TEXT_FIELDS), report_files)
+    return ingest_file_batch(report_files, lines, store, batch_id, validator)
+
+
 def _with_target_first(df: DataFrame, columns) -> DataFrame:
     return df.select(TARGET, *columns)
 
