@@ -176,11 +176,16 @@ def polygon_layer(df: DataFrame, key: str, text_col: str = "geometry") -> DataFr
 
 
 def _small_enough(layer: DataFrame) -> bool:
-    """Whether a polygon layer fits the broadcast bounds (one small job)."""
+    """Whether a polygon layer fits the broadcast bounds (one small job, remembered per layer)."""
+    cached = getattr(layer, "_geointake_small", None)
+    if cached is not None:
+        return cached
     stats = layer.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(G.vertex_count("geom")).alias("vertices")
     ).first()
-    return stats["rows"] <= BROADCAST_MAX_ROWS and (stats["vertices"] or 0) <= BROADCAST_MAX_VERTICES
+    small = stats["rows"] <= BROADCAST_MAX_ROWS and (stats["vertices"] or 0) <= BROADCAST_MAX_VERTICES
+    layer._geointake_small = small
+    return small
 
 
 def spread_for_python(df: DataFrame, keys: Sequence[str]) -> DataFrame:

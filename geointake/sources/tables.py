@@ -28,13 +28,19 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than task slots (one big row group).
 
     Per-row parsing and rule checks are CPU work; a table read as a single
-    split would run them in one task.  Large tables already arrive in many
-    splits and are returned unchanged.
+    split would run them in one task, and Catalyst would push filters and
+    projections below a plain repartition back into that task.  So the
+    spread copy is materialized once with a reliable checkpoint.  Tables
+    that already arrive in many splits are returned unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    from geointake.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    ensure_checkpoint_dir(spark)
+    return df.repartition(slots).checkpoint(eager=True)
 
 
 class DataFolder:
@@ -43,6 +49,12 @@ class DataFolder:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._spread: dict[str, DataFrame] = {}
+
+    def _spread_table(self, name: str) -> DataFrame:
+        if name not in self._spread:
+            self._spread[name] = spread_scan(self.table(name))
+        return self._spread[name]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -53,15 +65,15 @@ class DataFolder:
 
     @property
     def report_rows(self) -> DataFrame:
-        return spread_scan(self.table(REPORT_ROWS))
+        return self._spread_table(REPORT_ROWS)
 
     @property
     def app_reports(self) -> DataFrame:
-        return spread_scan(self.table(APP_REPORTS))
+        return self._spread_table(APP_REPORTS)
 
     @property
     def footprints(self) -> DataFrame:
-        return spread_scan(self.table(FOOTPRINTS))
+        return self._spread_table(FOOTPRINTS)
 
     @property
     def districts(self) -> DataFrame:
