@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from geointake.functions import geometry as G
 from geointake.functions import planar
-from geointake.session import ensure_checkpoint_dir
+from geointake.session import new_work_dir
 
 DEFAULT_CELL = 0.01
 
@@ -154,25 +154,29 @@ def flat_args(prefix: str) -> list[Column]:
 
 
 def polygon_layer(df: DataFrame, key: str, text_col: str = "geometry") -> DataFrame:
-    """Distinct features with a non-empty geometry, parsed once and checkpointed.
+    """Distinct features with a non-empty geometry, parsed once and written.
 
-    Columns: key, geom, xmin, ymin, xmax, ymax and the flat kernel arrays
-    ``g_xs``, ``g_ys``, ``g_rings``, ``g_parts``.  Checkpointing keeps the
-    parse from being re-inlined into every later filter and join branch.
+    Columns: key, xmin, ymin, xmax, ymax and the flat kernel arrays
+    ``g_xs``, ``g_ys``, ``g_rings``, ``g_parts``.  The layer is written as
+    Parquet in the shared work folder and read back, so the parse is not
+    re-inlined into later filters and join branches, and each later step
+    reads only the columns it needs.
     """
+    spark = df.sparkSession
     # Hash-partitioning by the key first serves the deduplication with the
     # same shuffle and keeps the parse spread over all partitions.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = df.select(key, text_col).repartition(partitions, key).dropDuplicates([key])
     parsed = with_geometry(distinct, text_col)
     layer = parsed.select(
-        key, "geom", "xmin", "ymin", "xmax", "ymax",
+        key, "xmin", "ymin", "xmax", "ymax",
         *[v.alias(k) for k, v in G.flat_columns("geom", "g").items()],
     )
-    ensure_checkpoint_dir(df.sparkSession)
+    path = f"{new_work_dir(spark, 'layers')}/{key}"
+    layer.write.parquet(path)
     # Filter only after materializing: pushed below the projection, the test
     # on xmin would parse every geometry a second time.
-    return layer.checkpoint(eager=True).where(F.col("xmin").isNotNull())
+    return spark.read.parquet(path).where(F.col("xmin").isNotNull())
 
 
 def _small_enough(layer: DataFrame) -> bool:
@@ -181,7 +185,7 @@ def _small_enough(layer: DataFrame) -> bool:
     if cached is not None:
         return cached
     stats = layer.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(G.vertex_count("geom")).alias("vertices")
+        F.count(F.lit(1)).alias("rows"), F.sum(F.size("g_xs")).alias("vertices")
     ).first()
     small = stats["rows"] <= BROADCAST_MAX_ROWS and (stats["vertices"] or 0) <= BROADCAST_MAX_VERTICES
     layer._geointake_small = small

@@ -24,23 +24,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
+def spread_scan(df: DataFrame, name: str = "table") -> DataFrame:
     """Spread a scan that yields fewer splits than task slots (one big row group).
 
     Per-row parsing and rule checks are CPU work; a table read as a single
     split would run them in one task, and Catalyst would push filters and
     projections below a plain repartition back into that task.  So the
-    spread copy is materialized once with a reliable checkpoint.  Tables
-    that already arrive in many splits are returned unchanged.
+    table is written once, repartitioned, as Parquet in the shared work
+    folder and read back: one split per written file, with column pruning
+    and filter pushdown intact.  Tables that already arrive in many splits
+    are returned unchanged.
     """
-    from geointake.session import ensure_checkpoint_dir
+    from geointake.session import new_work_dir
 
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    ensure_checkpoint_dir(spark)
-    return df.repartition(slots).checkpoint(eager=True)
+    path = f"{new_work_dir(spark, 'spread')}/{name}"
+    df.repartition(slots).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class DataFolder:
@@ -53,7 +56,7 @@ class DataFolder:
 
     def _spread_table(self, name: str) -> DataFrame:
         if name not in self._spread:
-            self._spread[name] = spread_scan(self.table(name))
+            self._spread[name] = spread_scan(self.table(name), name)
         return self._spread[name]
 
     def table(self, name: str) -> DataFrame:
