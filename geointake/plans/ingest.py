@@ -275,8 +275,15 @@ def ingest_file_batch(
     return cumulative
 
 
-def csv_report_lines(lines: DataFrame, report_files: DataFrame) -> DataFrame:
-    """Attach file ids to lines read from CSV files, matching file names to the manifest."""
+def csv_report_lines(lines: DataFrame, report_files: DataFrame, by_folder: bool = False) -> DataFrame:
+    """Attach file ids to lines read from CSV files.
+
+    By default a file's name is matched to the manifest's file_name; with
+    ``by_folder`` the id comes from a ``file_id=<id>`` folder in the path.
+    """
+    if by_folder:
+        found = F.regexp_extract("file_path", r"file_id=(\d+)", 1).cast("long")
+        return lines.withColumn("file_id", found).drop("file_path")
     named = lines.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1))
     return named.join(report_files.select("file_id", "file_name"), "file_name").drop("file_name", "file_path")
 
@@ -288,11 +295,12 @@ def ingest_csv_files(
     store: ReportStore,
     batch_id: str | int,
     validator: Validator | None = None,
+    by_folder: bool = False,
 ) -> DataFrame:
     """Ingest delivered CSV files (named in the manifest) into ``store``; per-file counts."""
     from geointake.sources.csv_reports import read_report_csv
 
-    lines = csv_report_lines(read_report_csv(spark, paths, TEXT_FIELDS), report_files)
+    lines = csv_report_lines(read_report_csv(spark, paths, TEXT_FIELDS), report_files, by_folder)
     return ingest_file_batch(report_files, lines, store, batch_id, validator)
 
 
