@@ -396,3 +396,89 @@ def within_many(b: Shape, axs, ays, arings, aparts) -> list:
         elif all_in[k] and not touch[k] and not ring_inside[k]:
             out[k] = True
     return out
+
+
+def _edges_of_many(xs_list, ys_list, rings_list):
+    """Edges of many shapes at once, from flat arrays with closed rings.
+
+    Returns the edge arrays, the owning shape of each edge, each shape's
+    first position, and which shapes are regular (every ring closed and at
+    least two positions long); irregular shapes need the per-shape path.
+    """
+    n = len(xs_list)
+    sizes = np.array([0 if x is None else len(x) for x in xs_list])
+    counts = np.array([0 if r is None else len(r) for r in rings_list])
+    regular = (sizes > 0) & (counts > 0)
+    if not regular.any():
+        empty = np.array([], dtype=float)
+        return empty, empty, empty, empty, np.array([], int), np.zeros(n), np.zeros(n), regular
+    X = np.concatenate([np.asarray(x, dtype=float) for x, s in zip(xs_list, sizes) if s])
+    Y = np.concatenate([np.asarray(y, dtype=float) for y, s in zip(ys_list, sizes) if s])
+    pos_owner = np.repeat(np.arange(n), sizes)
+    rs = np.concatenate([np.asarray(r, dtype=int) for r, c in zip(rings_list, counts) if c])
+    ring_owner = np.repeat(np.arange(n), counts)
+    if rs.sum() != X.size:
+        return _edges_of_many(xs_list, ys_list, [None] * n)
+    ring_end = np.cumsum(rs) - 1
+    ring_start = ring_end - rs + 1
+    bad = (rs < 2) | (X[ring_start] != X[ring_end]) | (Y[ring_start] != Y[ring_end])
+    regular &= np.bincount(ring_owner[bad], minlength=n) == 0
+    is_end = np.zeros(X.size, dtype=bool)
+    is_end[ring_end] = True
+    e0 = np.nonzero(~is_end)[0]
+    first = np.zeros(n, dtype=int)
+    starts = np.cumsum(sizes) - sizes
+    first[sizes > 0] = starts[sizes > 0]
+    return X[e0], Y[e0], X[e0 + 1], Y[e0 + 1], pos_owner[e0], X[first], Y[first], regular
+
+
+def _inside_by_parity(px, py, ex0, ey0, ex1, ey1, eowner, n):
+    """Even-odd test of one point per shape against that shape's own edges."""
+    qx, qy = px[eowner], py[eowner]
+    o = orient(ex0, ey0, ex1, ey1, qx, qy)
+    cross = ((ey0 <= qy) & (ey1 > qy) & (o > 0)) | ((ey1 <= qy) & (ey0 > qy) & (o < 0))
+    return (np.bincount(eowner, weights=cross, minlength=n) % 2) == 1
+
+
+def intersects_many(a_parts, b_parts) -> list:
+    """``intersects(a_i, b_i)`` for aligned lists of shapes given as (xs, ys, rings).
+
+    Edge pairs of each shape pair are expanded together for the whole list,
+    so the tests run as a few array operations.  ``None`` marks pairs that
+    need the per-pair test (points, empty or unclosed rings).
+    """
+    n = len(a_parts)
+    if n == 0:
+        return []
+    ax0, ay0, ax1, ay1, aown, afx, afy, areg = _edges_of_many(*zip(*a_parts))
+    bx0, by0, bx1, by1, bown, bfx, bfy, breg = _edges_of_many(*zip(*b_parts))
+    na = np.bincount(aown, minlength=n)
+    nb = np.bincount(bown, minlength=n)
+    combos = na * nb
+    hit_pair = np.zeros(n, dtype=bool)
+    total = int(combos.sum())
+    if total:
+        pair = np.repeat(np.arange(n), combos)
+        k = np.arange(total) - np.repeat(np.cumsum(combos) - combos, combos)
+        ia = (np.cumsum(na) - na)[pair] + k // nb[pair]
+        ib = (np.cumsum(nb) - nb)[pair] + k % nb[pair]
+        near = (
+            (np.minimum(ax0[ia], ax1[ia]) <= np.maximum(bx0[ib], bx1[ib]))
+            & (np.minimum(bx0[ib], bx1[ib]) <= np.maximum(ax0[ia], ax1[ia]))
+            & (np.minimum(ay0[ia], ay1[ia]) <= np.maximum(by0[ib], by1[ib]))
+            & (np.minimum(by0[ib], by1[ib]) <= np.maximum(ay0[ia], ay1[ia]))
+        )
+        ia, ib, pair = ia[near], ib[near], pair[near]
+        if ia.size:
+            o1 = orient(ax0[ia], ay0[ia], ax1[ia], ay1[ia], bx0[ib], by0[ib]).astype(int)
+            o2 = orient(ax0[ia], ay0[ia], ax1[ia], ay1[ia], bx1[ib], by1[ib]).astype(int)
+            o3 = orient(bx0[ib], by0[ib], bx1[ib], by1[ib], ax0[ia], ay0[ia]).astype(int)
+            o4 = orient(bx0[ib], by0[ib], bx1[ib], by1[ib], ax1[ia], ay1[ia]).astype(int)
+            # Boxes meet, so two collinear segments overlap.
+            hit = ((o1 * o2 <= 0) & (o3 * o4 <= 0)) | ((o1 == 0) & (o2 == 0))
+            hit_pair = np.bincount(pair[hit], minlength=n) > 0
+    a_in_b = _inside_by_parity(afx, afy, bx0, by0, bx1, by1, bown, n) if bown.size else np.zeros(n, bool)
+    b_in_a = _inside_by_parity(bfx, bfy, ax0, ay0, ax1, ay1, aown, n) if aown.size else np.zeros(n, bool)
+    result = hit_pair | a_in_b | b_in_a
+    regular = areg & breg & (na > 0) & (nb > 0)
+    return [bool(r) if ok else None for r, ok in zip(result, regular)]

@@ -113,7 +113,19 @@ def within_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: p
                 verdict = None if a is None else planar.within(a, b)
             out.iloc[r] = verdict
     return out
-intersects_udf = _pair_udf(planar.intersects)
+@F.pandas_udf(T.BooleanType())
+def intersects_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
+                   kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
+    """Whether closed areas meet, for a whole Arrow batch of pairs at once."""
+    decided = planar.intersects_many(list(zip(ax, ay, ar)), list(zip(bx, by, br)))
+    out = []
+    for i, verdict in enumerate(decided):
+        if verdict is None:
+            a = _shape(ax.iloc[i], ay.iloc[i], ar.iloc[i], ap.iloc[i])
+            b = _shape(bx.iloc[i], by.iloc[i], br.iloc[i], bp.iloc[i])
+            verdict = None if a is None or b is None else planar.intersects(a, b)
+        out.append(verdict)
+    return pd.Series(out, dtype="object")
 interiors_meet_udf = _pair_udf(planar.interiors_meet)
 shares_segment_udf = _pair_udf(planar.shares_segment)
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from jts import Jts
 
-from geointake.functions.planar import Shape, interiors_meet, intersects, within, within_many
+from geointake.functions.planar import Shape, interiors_meet, intersects, intersects_many, within, within_many
 
 coord = st.integers(min_value=0, max_value=8)
 
@@ -99,4 +99,7 @@ def test_predicates_match_jts(jts, a, b):
     assert within_many(sb, [sa.xs], [sa.ys], [[len(r) for p in a for r in p]], [[len(p) for p in a]])[0] in (
         None, ga.within(gb))
     assert intersects(sa, sb) == ga.intersects(gb)
+    rings_a = [len(r) for p in a for r in p]
+    rings_b = [len(r) for p in b for r in p]
+    assert intersects_many([(sa.xs, sa.ys, rings_a)], [(sb.xs, sb.ys, rings_b)])[0] == ga.intersects(gb)
     assert interiors_meet(sa, sb) == ga.relate(gb, "T********")
