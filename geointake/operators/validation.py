@@ -55,7 +55,7 @@ class Validator:
             df = step(df)
         return df
 
-    def judge(self, df: DataFrame) -> DataFrame:
+    def evaluate(self, df: DataFrame) -> DataFrame:
         """Add the verdict column, then run the post-verdict steps."""
         df = df.withColumn(VERDICT, R.verdict(self.rules))
         for step in self.post_steps:
@@ -69,11 +69,11 @@ class Validator:
         return F.when(v, F.lit(VALID)).when(~v, F.lit(INVALID))
 
     def route(self, df: DataFrame, keep_unrouted: bool = False) -> DataFrame:
-        """Prepare, judge and add ``target``; unrouted rows are dropped unless asked."""
-        judged = self.judge(self.prepare(df)).withColumn(TARGET, self.target())
+        """Prepare, evaluate and add ``target``; unrouted rows are dropped unless asked."""
+        evaluated = self.evaluate(self.prepare(df)).withColumn(TARGET, self.target())
         if not keep_unrouted:
-            judged = judged.where(F.col(TARGET).isNotNull())
-        return judged.drop(VERDICT)
+            evaluated = evaluated.where(F.col(TARGET).isNotNull())
+        return evaluated.drop(VERDICT)
 
     def rule_columns(self, df: DataFrame, suffix: str = "_ok") -> DataFrame:
         """Prepare the batch and add one column per rule plus the verdict."""
