@@ -11,8 +11,9 @@ the last round.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geointake.session import ensure_checkpoint_dir
@@ -36,18 +37,19 @@ def connected_components(
     labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         offered = links.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "label"
+            F.col("dst").alias("v"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        )
+        best = labels.withColumn("old", F.col("label")).unionByName(offered).groupBy("v").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
-        best = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("hop"))
+        seen = Observation(f"components_{uuid.uuid4().hex}")
         jumped = best.join(hop, "label", "left").select(
-            "v", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "v", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
+        ).observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+        # The observed count of changed labels comes with the checkpoint's own job.
+        labels = jumped.checkpoint(eager=True).select("v", "label")
+        if (seen.get["changed"] or 0) == 0:
             log.info("components settled after %d rounds", round_no)
             break
     else:
