@@ -32,6 +32,7 @@ COMPONENTS = 80
 COARSE = (16, 5)  # bands and components a band
 FINE = (13, 6)
 ELEMENT_BITS = 44
+TABLE_BITS = 25  # of the table that tells tasks which texts to compare: 4 MB
 
 
 def multiset(piece: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,9 +97,9 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bands of each text, and its multiset as a set: the n-th copy of a shingle is an element of its own."""
+    """Coarse and fine bands of each text; none for texts without words."""
     for batch in batches:
-        coarse, fine, elements = [], [], []
+        coarse, fine = [], []
         for piece in slices(batch.column(1)):
             row, shingle, counts = multiset(piece)
             signature = signatures(row, shingle, counts, piece.rows)
@@ -106,14 +107,45 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for out, shape in ((coarse, COARSE), (fine, FINE)):
                 made = bands(signature, shape)
                 out += [made[i] if filled[i] else made[i, :0] for i in range(piece.rows)]
-            copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            each = mix(np.repeat(shingle, counts) + mix(copy.astype(np.uint64) + np.uint64(1))) >> np.uint64(32)
-            cuts = np.cumsum(np.bincount(row, counts, minlength=piece.rows).astype(np.int64))[:-1]
-            elements += np.split(each.astype(np.uint32).view(np.int32), cuts)
         yield pa.record_batch(
-            [batch.column(0), batch.column(2), _lists(coarse, pa.int64()), _lists(fine, pa.int64()), _lists(elements, pa.int32())],
-            ["id", "digest", "coarse", "fine", "elements"],
-        )
+            [batch.column(0), batch.column(2), _lists(coarse, pa.int64()), _lists(fine, pa.int64())],
+            ["id", "digest", "coarse", "fine"])
+
+
+def elements(column: pa.Array) -> pa.ListArray:
+    """Each text's multiset as a set: the n-th copy of a shingle is an element of its own."""
+    found = []
+    for piece in slices(column):
+        row, shingle, counts = multiset(piece)
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        each = mix(np.repeat(shingle, counts) + mix(copy.astype(np.uint64) + np.uint64(1))) >> np.uint64(32)
+        cuts = np.cumsum(np.bincount(row, counts, minlength=piece.rows).astype(np.int64))[:-1]
+        found += np.split(each.astype(np.uint32).view(np.int32), cuts)
+    return _lists(found, pa.int32())
+
+
+def _multisets(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, elements) of the texts in ``ids``, and of few others.
+
+    A bit table of the wanted ids' hashes goes to the tasks, so that only wanted texts
+    are hashed and written.  Its size is fixed; in a corpus that fills it, more
+    texts pass than are wanted, which later joins ignore.
+    """
+    slot = F.xxhash64("id").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
+    marked = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 31 AS int)))").alias("bits")).toPandas()
+    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
+    table[marked["word"].to_numpy()] = marked["bits"].to_numpy().astype(np.uint32)
+    sent = rows.sparkSession.sparkContext.broadcast(table)
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(sent.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1))
+            yield pa.record_batch([batch.column(0), elements(batch.column(1))], ["id", "elements"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("id", "text", slot.alias("slot")).mapInArrow(wanted, f"id {kind}, elements array<int>")
 
 
 def _star(keys: DataFrame) -> DataFrame:
@@ -125,10 +157,9 @@ def _star(keys: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Add whether the multisets of each distinct (id, hub) overlap enough."""
-    one = texts.select("id", "elements")
-    both = pairs.select("id", "hub").distinct().join(one, "id").join(
-        one.select(F.col("id").alias("hub"), F.col("elements").alias("others")), "hub")
+    """Whether the multisets of each distinct (id, hub) overlap enough."""
+    both = pairs.select("id", "hub").distinct().join(texts, "id").join(
+        texts.select(F.col("id").alias("hub"), F.col("elements").alias("others")), "hub")
     common = F.size(F.array_intersect("elements", "others"))
     return both.select("id", "hub", (common >= similarity * (F.size("elements") + F.size("others") - common)).alias("alike"))
 
@@ -151,28 +182,26 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         F.col("doc_id").alias("id"), "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     kind = rows.schema["id"].dataType.simpleString()
     rows.mapInArrow(
-        sketch, f"id {kind}, digest string, coarse array<bigint>, fine array<bigint>, elements array<int>"
-    ).write.parquet(f"{path}/sketches")
+        sketch, f"id {kind}, digest string, coarse array<bigint>, fine array<bigint>").write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
     # Exact copies first: only the smallest id of each distinct text goes on.
     first = sketches.groupBy("digest").agg(F.min("id").alias("hub"))
     sketches.select("id", "digest").join(first, "digest").select("id", "hub").write.parquet(f"{path}/copies")
     copies = spark.read.parquet(f"{path}/copies")
-    texts = sketches.join(copies.where("id = hub").select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "digest"])
-    texts.write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
+    distinct = sketches.join(copies.where("id = hub").select("id").distinct(), "id", "left_semi")
 
-    stars = _star(texts.select("id", F.explode("coarse").alias("key")))
-    stars.write.parquet(f"{path}/stars")
+    _star(distinct.select("id", F.explode("coarse").alias("key")).distinct()).write.parquet(f"{path}/stars")
     stars = spark.read.parquet(f"{path}/stars")
+    _multisets(rows, stars.select("id").union(stars.select("hub"))).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
     _compare(stars, texts, similarity).write.parquet(f"{path}/compared")
     compared = spark.read.parquet(f"{path}/compared")
 
     unsure = stars.join(compared.where("NOT alike"), ["id", "hub"], "left_semi").select("key").distinct()
     members = stars.join(unsure, "key", "left_semi")
     members = members.select("id").union(members.select("hub")).distinct()
-    again = _star(texts.join(members, "id", "left_semi").select("id", F.explode("fine").alias("key")))
+    again = _star(distinct.join(members, "id", "left_semi").select("id", F.explode("fine").alias("key")).distinct())
     more = _compare(again.join(compared, ["id", "hub"], "left_anti"), texts, similarity)
 
     links = compared.union(more).where("alike").select(F.col("id").alias("src"), F.col("hub").alias("dst")).union(
