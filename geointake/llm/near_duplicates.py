@@ -204,8 +204,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     again = _star(distinct.join(members, "id", "left_semi").select("id", F.explode("fine").alias("key")).distinct())
     more = _compare(again.join(compared, ["id", "hub"], "left_anti"), texts, similarity)
 
-    links = compared.union(more).where("alike").select(F.col("id").alias("src"), F.col("hub").alias("dst")).union(
-        copies.where("id != hub")).distinct()
+    compared.union(more).where("alike").select(F.col("id").alias("src"), F.col("hub").alias("dst")).union(
+        copies.where("id != hub")).distinct().write.parquet(f"{path}/links")
+    links = spark.read.parquet(f"{path}/links")
     linked = links.select("src").union(links.select("dst")).distinct().withColumnRenamed("src", "id")
     classes = connected_components(linked, links).select(F.col("id").alias("doc_id"), "component", "component_size")
     return documents.where("doc_id IS NOT NULL").select("doc_id").join(classes, "doc_id", "left").select(
