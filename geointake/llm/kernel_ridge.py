@@ -25,7 +25,7 @@ class KernelRidge:
     scale: np.ndarray
     directions: np.ndarray
     phases: np.ndarray
-    weights: np.ndarray  # (features + 1, targets)
+    weights: np.ndarray  # (features + 1, targets), or one row if there was nothing to learn from
 
     def features(self, x: np.ndarray) -> np.ndarray:
         z = np.clip((x - self.mean) * self.scale, -8, 8)
@@ -33,6 +33,8 @@ class KernelRidge:
         return np.column_stack([waves, np.ones(len(x))])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        if len(self.weights) == 1:
+            return np.repeat(self.weights, len(x), axis=0)
         return self.features(x) @ self.weights
 
 
@@ -45,10 +47,11 @@ def fit_kernel_ridge(
     every input are barely alike.  ``penalty`` is per row.  With no rows, every
     prediction is 0.5.
     """
-    summary = rows.select(array_to_vector(F.col("x").cast("array<double>")).alias("x")).agg(
-        Summarizer.metrics("mean", "std", "count").summary(F.col("x")).alias("s")).first()["s"]
-    if not summary or not summary["count"]:
-        return KernelRidge(np.zeros(1), np.zeros(1), np.zeros((1, 1)), np.zeros(1), np.array([[0.0], [0.5]]))
+    summary = rows.select(array_to_vector(F.col("x").cast("array<double>")).alias("x")).groupBy(F.lit(1)).agg(
+        Summarizer.metrics("mean", "std", "count").summary(F.col("x")).alias("s")).first()
+    if not summary:
+        return KernelRidge(*[np.zeros(0)] * 4, np.array([[0.5]]))
+    summary = summary["s"]
     mean, std = summary["mean"].toArray(), summary["std"].toArray()
     random = np.random.default_rng(seed)
     inputs = len(mean)

@@ -56,7 +56,7 @@ def _pack(vectors: DataFrame, k: int, probes: list | None) -> DataFrame:
     by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for size in {len(p["v"]) for p in probes or ()}:
         some = [p for p in probes if len(p["v"]) == size]
-        by_size[size] = np.array([p["id"] for p in some]), np.array([p["v"] for p in some], np.int64).reshape(-1, size)
+        by_size[size] = np.array([p["id"] for p in some]), np.array([p["v"] for p in some], np.int64).reshape(len(some), size)
 
     def floors(ids: np.ndarray, matrix: np.ndarray) -> list[float]:
         """The k-th best product of each query with the probes."""
@@ -73,7 +73,7 @@ def _pack(vectors: DataFrame, k: int, probes: list | None) -> DataFrame:
             for size, same in frame.groupby(frame["v"].map(len)):
                 for at in range(0, len(same), BLOCK_ROWS):
                     part = same.iloc[at : at + BLOCK_ROWS]
-                    matrix, ids = np.array(list(part["v"]), np.int64).reshape(-1, size), part["id"].to_numpy()
+                    matrix, ids = np.array(list(part["v"]), np.int64).reshape(len(part), size), part["id"].to_numpy()
                     number += 1
                     yield pd.DataFrame([{
                         "block": number, "size": size, "longest": _lengths(matrix).max(), "ids": ids,

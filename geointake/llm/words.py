@@ -149,7 +149,7 @@ def shingles(piece: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
         part = np.zeros(n, np.uint64)
         part[: max(n - k, 0)] = piece.hashes[k:]
         part[left <= k] = 0
-        total = mix(total + part) if k else part
+        total = mix(total * np.uint64(3) + part)
     short = counts < width
     same = (left >= width) | (short[piece.row] & (left == counts[piece.row]))
     return piece.row[same], total[same]
