@@ -22,6 +22,7 @@ from geointake.llm.statistics import text_statistics, with_statistics
 from geointake.session import new_work_dir
 from geointake.sources.tables import read_table
 
+CELL_TASKS = 8
 STEPS = 32  # chances are rounded to this fraction, so documents fall into a bounded number of cells
 TOLERANCE = 0.001
 MAX_ROUNDS = 60
@@ -82,7 +83,7 @@ def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
                 yield pd.DataFrame({"cell": list(mixer.cells(np.stack(frame["statistics"]))), "words": frame["words"]})
 
     cells = measured.select("words", "statistics").mapInPandas(to_cells, "cell array<int>, words long").groupBy("cell").agg(
-        F.sum("words").cast("double").alias("words")).persist()
+        F.sum("words").cast("double").alias("words")).coalesce(CELL_TASKS).persist()
     shares = np.array([targets[d] for d in domains])
     wanted = shares / shares.sum() * epochs * (cells.agg(F.sum("words")).first()[0] or 0)
 
@@ -97,8 +98,8 @@ def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
 
     before = np.inf
     for _ in range(MAX_ROUNDS if wanted.all() else 0):
-        total = cells.mapInPandas(sums, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-        value = total.sort_values("at")["value"].to_numpy()
+        # A few numbers from each of CELL_TASKS tasks.
+        value = cells.mapInPandas(sums, "at int, value double").toPandas().groupby("at")["value"].sum().to_numpy()
         off, gram = value[: len(domains)] - wanted, value[len(domains) :].reshape(len(domains), -1)
         worst = np.abs(off).max() / wanted.sum()
         if worst <= TOLERANCE or worst > 0.99 * before:  # reached, or as near as the bounds allow
