@@ -15,8 +15,9 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 # A decimal number: optional sign, digits with an optional fraction, or a
-# bare fraction.  NaN is accepted separately.  No exponent, no padding.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# bare fraction.  NaN is accepted separately.  No exponent, no padding,
+# no line break after it.
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NAN_TEXT = "NaN"
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geointake.functions import geometry as G
-from geointake.operators.spatial import cell_cover, distance_udf, flat_args, spread_for_python
+from geointake.operators.spatial import cell_cover, distance_udf, flat_args
 from geointake.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def nearest_polygons(
         per_point = Window.partitionBy(x, y)
         kept = found.withColumn("best_ub", F.min("ub").over(per_point)).where(F.col("lb") <= F.col("best_ub"))
         shapes = polygons.select(polygon_key, *[F.col(f"g_{k}") for k in ("xs", "ys", "rings", "parts")])
-        exact = spread_for_python(kept.select(x, y, polygon_key), [x, y]).join(shapes, polygon_key).select(
+        exact = kept.select(x, y, polygon_key).repartition(x, y).join(shapes, polygon_key).select(
             x, y, polygon_key,
             distance_udf(F.col(x), F.col(y), *flat_args("g")).alias("distance"),
         )
@@ -85,6 +85,9 @@ def nearest_polygons(
         settled.append(done)
         remaining = remaining.join(done.select(x, y), [x, y], "left_anti").checkpoint(eager=True)
         log.info("nearest search level %d (cell %.6f) done", level, cell)
+    else:
+        if remaining.limit(1).count():
+            raise RuntimeError(f"points are left without a nearest polygon after {max_levels} levels")
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)

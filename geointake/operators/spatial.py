@@ -204,17 +204,6 @@ def _small_enough(layer: DataFrame) -> bool:
     return small
 
 
-def spread_for_python(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread rows over all task slots before a Python stage, if they are fewer.
-
-    Large inputs already arrive in many partitions and are left alone.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys)
-
-
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
@@ -276,7 +265,7 @@ def pair_test(
     small = _small_enough(outer)
     # Spread candidates over all tasks before the Python test; the pair keys
     # are two numbers, so this shuffle is cheap even when pairs are many.
-    pairs = spread_for_python(pairs, [inner_key])
+    pairs = pairs.repartition(inner_key)
     inner_geo = inner.select(inner_key, *[F.col(f"g_{k}").alias(f"a_{k}") for k in FLAT_PARTS])
     outer_geo = outer.select(outer_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
     joined = pairs.join(inner_geo, inner_key).join(_maybe_broadcast(outer_geo, small), outer_key)
@@ -327,7 +316,7 @@ def points_in_polygons(
         (F.col(x) >= F.col("xmin")) & (F.col(x) <= F.col("xmax"))
         & (F.col(y) >= F.col("ymin")) & (F.col(y) <= F.col("ymax"))
     ).select(*point_key, x, y, polygon_key)
-    cand = spread_for_python(cand, list(point_key))
+    cand = cand.repartition(*point_key)
     geo = polygons.select(polygon_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
     located = cand.join(_maybe_broadcast(geo, small), polygon_key).withColumn(
         "loc", locate_point_udf(F.col(x), F.col(y), *flat_args("b"))

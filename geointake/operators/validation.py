@@ -48,7 +48,13 @@ class Validator:
 
     @property
     def rules(self) -> dict[str, str | Column]:
-        return {**self.column_rules, **self.row_rules}
+        """All rules by name; a row rule named like a column rule gets ``_row`` after its name."""
+        found = dict(self.column_rules)
+        for name, rule in self.row_rules.items():
+            while name in found:
+                name += "_row"
+            found[name] = rule
+        return found
 
     def prepare(self, df: DataFrame) -> DataFrame:
         for step in self.pre_steps:

@@ -28,7 +28,9 @@ MATCH_WINDOW_HOURS = 48
 
 
 def _epoch_hours(c: str) -> Column:
-    return F.unix_micros(F.col(c).cast("timestamp")) / 3.6e9
+    """Hours since 1970 of a zone-free time, whatever the session's time zone."""
+    since = f"cast(cast({c} - timestamp_ntz'1970-01-01 00:00:00' AS INTERVAL SECOND) AS decimal(18, 6))"
+    return F.expr(since).cast("double") / 3600.0
 
 
 def cross_channel_matches(spark: SparkSession, data_dir: str, window_hours: int = MATCH_WINDOW_HOURS) -> DataFrame:
@@ -83,9 +85,8 @@ SUFFIXES = {
 
 
 def normalized_address(c: str = "address") -> Column:
-    """Address key: before any comma, letters and digits only, suffixes abbreviated."""
+    """Address key: letters and digits only, suffixes abbreviated."""
     text = F.upper(F.translate(F.col(c), "ß", "ẞ"))
-    text = F.split(text, ",")[0]
     text = F.regexp_replace(text, r"[^\p{L}\p{N} ]", " ")
     words = F.filter(F.split(F.trim(text), r"\s+"), lambda w: w != "")
     mapping = F.create_map(*[F.lit(x) for kv in SUFFIXES.items() for x in kv])

@@ -24,7 +24,6 @@ from geointake.operators.spatial import (
     points_in_polygons,
     shares_segment_udf,
     interiors_meet_udf,
-    spread_for_python,
 )
 from geointake.plans.districts import district_polygons, footprint_polygons, footprints_within_districts
 from geointake.plans.ingest import valid_file_reports
@@ -48,9 +47,7 @@ def report_point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     fp_bins = folder.footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
     matched = lines.join(fp_bins.select("bin").distinct(), "bin", "left_semi")
     shapes = footprint_polygons(folder.footprints).select("doitt_id", *[F.col(f"g_{k}") for k in FLAT_PARTS])
-    candidates = spread_for_python(
-        matched.where(_has_point()).join(fp_bins, "bin"), ["file_id", "line_no"]
-    )
+    candidates = matched.where(_has_point()).join(fp_bins, "bin").repartition("file_id", "line_no")
     located = (
         candidates.join(shapes, "doitt_id")
         .withColumn("loc", locate_point_udf(F.col("longitude"), F.col("latitude"), *flat_args("g")))
@@ -102,7 +99,7 @@ def report_footprint_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fp = folder.footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
     shapes = footprint_polygons(folder.footprints).select("doitt_id", *[F.col(f"g_{k}") for k in FLAT_PARTS])
-    return spread_for_python(lines.join(fp, "bin"), ["file_id", "line_no"]).join(shapes, "doitt_id").select(
+    return lines.join(fp, "bin").repartition("file_id", "line_no").join(shapes, "doitt_id").select(
         "file_id", "line_no", "doitt_id",
         distance_udf(F.col("longitude"), F.col("latitude"), *flat_args("g")).alias("distance"),
     )

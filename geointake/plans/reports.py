@@ -67,7 +67,8 @@ def heavy_hitter_bins(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 def _seconds_between(later: str, earlier: str):
-    return (F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))) / 1e6
+    """Seconds between two zone-free times, whatever the session's time zone."""
+    return F.expr(f"cast(cast({later} - {earlier} AS INTERVAL SECOND) AS decimal(18, 6))").cast("double")
 
 
 def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:

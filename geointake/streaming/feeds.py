@@ -6,9 +6,9 @@ ingest.  A micro-batch always holds whole files, so whole-file rejection
 still works.  Each batch writes its valid and invalid rows as one
 partition per batch id, which a replayed batch overwrites.
 
-App feed: a stream of typed rows with event-time watermarks.  Repeated
-deliveries are dropped by streaming deduplication whose state is kept in
-the checkpoint, so restarts continue where they stopped.
+App feed: a stream of typed rows.  Repeated deliveries are dropped by
+streaming deduplication whose state is kept in the checkpoint, so restarts
+continue where they stopped.  Only the watermarked counts drop late reports.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from geointake.plans.ingest import (
     ingest_file_batch,
     routed_app_reports,
 )
+from geointake.sources.csv_reports import CORRUPT
 from geointake.sources.report_store import ReportStore
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,14 @@ log = logging.getLogger(__name__)
 # The delivered CSV fields, all read as text and bound by position; the
 # landing folder layout supplies file_id.
 LANDING_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in TEXT_FIELDS] + [T.StructField("file_id", T.LongType())]
+    [T.StructField(c, T.StringType()) for c in (*TEXT_FIELDS, CORRUPT)] + [T.StructField("file_id", T.LongType())]
 )
-# RFC 4180 files: fields quoted with '"', quotes inside doubled.
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+# RFC 4180 files: fields quoted with '"', quotes inside doubled.  A line with a wrong
+# number of fields is kept and marked, so it rejects its own file, not the run.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": CORRUPT}
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEDUPE_DELAY = "2 days"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -66,7 +68,9 @@ def run_file_ingest(
     stream = report_file_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("line_no", F.lit(None).cast("int"))
+        lines = batch.withColumns(
+            {"line_no": F.lit(None).cast("int"), "malformed": F.col(CORRUPT).isNotNull()}
+        ).drop(CORRUPT)
         files = manifest.join(lines.select("file_id").distinct(), "file_id", "left_semi")
         ingest_file_batch(files, lines, store, batch_id)
 
@@ -93,9 +97,9 @@ def app_stream(spark: SparkSession, landing: str, schema: T.StructType,
     )
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUPE_DELAY, event_time: str = "received_ts") -> DataFrame:
-    """Drop repeated deliveries of a report; copies are identical, so share event times."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["report_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a report, however late; the checkpoint keeps every id seen."""
+    return stream.dropDuplicates(["report_id"])
 
 
 def run_app_ingest(spark: SparkSession, landing: str, schema: T.StructType, store: ReportStore,
@@ -116,9 +120,9 @@ def run_app_ingest(spark: SparkSession, landing: str, schema: T.StructType, stor
     )
 
 
-def _valid_only(stream: DataFrame) -> DataFrame:
-    """Valid app reports, keeping the submission event-time column (and its watermark)."""
-    routed = report_validator().route(app_report_fields(stream, keep=("submitted_ts",)))
+def _valid_only(stream: DataFrame, keep: str = "submitted_ts") -> DataFrame:
+    """Valid app reports, keeping an event-time column (and its watermark)."""
+    routed = report_validator().route(app_report_fields(stream, keep=(keep,)))
     return routed.where(F.col(TARGET) == "valid")
 
 
@@ -164,15 +168,16 @@ def hourly_table(spark: SparkSession, results: str) -> DataFrame:
 
 def run_watermarked_counts(spark: SparkSession, landing: str, schema: T.StructType, results: str,
                            checkpoint: str, lateness: str = "1 hour") -> None:
-    """Valid app reports per submission hour; reports later than the watermark are dropped.
+    """Valid app reports per submission hour; reports for an hour that the watermark has passed are dropped.
 
     Append mode: an hour is written once the watermark passes its end.
     """
     _use_rocksdb(spark)
-    # One watermark, on submission time, serves both the deduplication and the windows.
-    deduped = deduplicated(app_stream(spark, landing, schema), lateness, "submitted_ts")
-    valid = _valid_only(deduped.drop("received_ts"))
-    counts = valid.groupBy(F.window("submitted_ts", "1 hour").alias("w")).agg(
+    # Repeats are looked for within their hour, so a late report for an open hour still counts.
+    hours = app_stream(spark, landing, schema).withWatermark("submitted_ts", lateness).withColumn(
+        "w", F.window("submitted_ts", "1 hour"))
+    deduped = hours.dropDuplicates(["report_id", "w"])
+    counts = _valid_only(deduped.drop("received_ts"), keep="w").groupBy("w").agg(
         F.count(F.lit(1)).alias("total_reports")
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "total_reports")
     (

@@ -8,13 +8,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from geointake.session import build_session
 
-TABLES = ("report_files", "report_rows", "app_reports", "footprints", "districts")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,10 +44,3 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con

@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
+
+TABLES = ("report_files", "report_rows", "app_reports", "footprints", "districts")
+
 
 def _norm(v):
     if isinstance(v, (list, tuple)):
@@ -36,3 +40,10 @@ def assert_same_bag(got: list[tuple], want: list[tuple]):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_views
-from helpers import assert_same_bag, duck_rows, spark_rows
+from helpers import assert_same_bag, duck_rows, duckdb_views, spark_rows
 
 from geointake.plans import ingest, statement_sql
 
