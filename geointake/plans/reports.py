@@ -73,10 +73,12 @@ def _seconds_between(later: str, earlier: str):
 
 def nearest_rank(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
     """Per key, the smallest value with at least q of the key's rows at or below it."""
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = df.withColumns(
-        {"_rn": F.row_number().over(w), "_n": F.count(F.lit(1)).over(Window.partitionBy(key))}
-    )
+    # Equal values are counted before they meet, so a key with many rows sends few.
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = counted.withColumns({
+        "_rn": F.sum("_rows").over(Window.partitionBy(key).orderBy(value)),
+        "_n": F.sum("_rows").over(Window.partitionBy(key)),
+    })
     aggs = [
         F.min(F.when(F.col("_rn") >= F.ceil(F.col("_n") * q), F.col(value))).alias(name)
         for name, q in quantiles.items()
