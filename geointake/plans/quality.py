@@ -37,29 +37,40 @@ def validate_app_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rule_outcomes(checked: DataFrame, source: str | None = None) -> DataFrame:
-    """One row per report and rule: source, rule, result."""
+    """One row per report and rule: source, day of delivery, rule, result."""
     src = F.lit(source) if source else F.col("source")
     stacked = F.explode(
         F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"{n}_ok").alias("ok")) for n in R.RULE_NAMES])
     )
-    return checked.select(src.alias("source"), stacked.alias("r")).select("source", "r.rule", "r.ok")
+    return checked.select(src.alias("source"), F.to_date("time_updated").alias("day"), stacked.alias("r")).select(
+        "source", "day", "r.rule", "r.ok")
 
 
-def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and rule: reports checked, failed (FALSE) and undecided (NULL)."""
+def _failures_by(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     files = _rule_outcomes(checked_file_lines(folder.report_files, folder.report_rows))
     app = _rule_outcomes(
         report_validator().rule_columns(app_report_fields(distinct_app_reports(folder.app_reports))),
         source="app",
     )
-    return files.unionByName(app).groupBy("source", "rule").agg(
+    return files.unionByName(app).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("checked"),
         F.count_if(F.col("ok") == F.lit(False)).alias("failed"),
         F.count_if(F.col("ok").isNull()).alias("unknown"),
     )
 
 
+def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and rule: reports checked, failed (FALSE) and undecided (NULL)."""
+    return _failures_by(spark, data_dir, "source", "rule")
+
+
+def rule_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same per delivery day, with the share that failed, to show a channel's quality drifting."""
+    return _failures_by(spark, data_dir, "source", "rule", "day").withColumn(
+        "failed_share", F.col("failed") / F.col("checked"))
+
+
 def file_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: accepted or rejected, and lines to valid, invalid or nowhere."""
     folder = DataFolder(spark, data_dir)
