@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, duck_rows, duckdb_views, spark_rows
 
