@@ -298,7 +298,8 @@ def intersects(a: Shape, b: Shape) -> bool:
     hit = ((o1 * o2 <= 0) & (o3 * o4 <= 0) & ~collinear) | (collinear & overlap)
     if hit.any():
         return True
-    return bool(b.locate(a.xs[:1], a.ys[:1])[0] >= BOUNDARY or a.locate(b.xs[:1], b.ys[:1])[0] >= BOUNDARY)
+    # No boundaries meet, so a ring lies wholly inside or outside the other shape.
+    return bool((b.locate(a.ring_x, a.ring_y) >= BOUNDARY).any() or (a.locate(b.ring_x, b.ring_y) >= BOUNDARY).any())
 
 
 def shares_segment(a: Shape, b: Shape) -> bool:
@@ -401,8 +402,8 @@ def within_many(b: Shape, axs, ays, arings, aparts) -> list:
 def _edges_of_many(xs_list, ys_list, rings_list):
     """Edges of many shapes at once, from flat arrays with closed rings.
 
-    Returns the edge arrays, the owning shape of each edge, each shape's
-    first position, and which shapes are regular (every ring closed and at
+    Returns the edge arrays, the owning shape of each edge, each ring's first
+    position and owner, and which shapes are regular (every ring closed and at
     least two positions long); irregular shapes need the per-shape path.
     """
     n = len(xs_list)
@@ -411,7 +412,8 @@ def _edges_of_many(xs_list, ys_list, rings_list):
     regular = (sizes > 0) & (counts > 0)
     if not regular.any():
         empty = np.array([], dtype=float)
-        return empty, empty, empty, empty, np.array([], int), np.zeros(n), np.zeros(n), regular
+        none = np.array([], int)
+        return empty, empty, empty, empty, none, empty, empty, none, regular
     X = np.concatenate([np.asarray(x, dtype=float) for x, s in zip(xs_list, sizes) if s])
     Y = np.concatenate([np.asarray(y, dtype=float) for y, s in zip(ys_list, sizes) if s])
     pos_owner = np.repeat(np.arange(n), sizes)
@@ -426,18 +428,44 @@ def _edges_of_many(xs_list, ys_list, rings_list):
     is_end = np.zeros(X.size, dtype=bool)
     is_end[ring_end] = True
     e0 = np.nonzero(~is_end)[0]
-    first = np.zeros(n, dtype=int)
-    starts = np.cumsum(sizes) - sizes
-    first[sizes > 0] = starts[sizes > 0]
-    return X[e0], Y[e0], X[e0 + 1], Y[e0 + 1], pos_owner[e0], X[first], Y[first], regular
-
-
-def _inside_by_parity(px, py, ex0, ey0, ex1, ey1, eowner, n):
-    """Even-odd test of one point per shape against that shape's own edges."""
-    qx, qy = px[eowner], py[eowner]
-    o = orient(ex0, ey0, ex1, ey1, qx, qy)
-    cross = ((ey0 <= qy) & (ey1 > qy) & (o > 0)) | ((ey1 <= qy) & (ey0 > qy) & (o < 0))
-    return (np.bincount(eowner, weights=cross, minlength=n) % 2) == 1
+    return X[e0], Y[e0], X[e0 + 1], Y[e0 + 1], pos_owner[e0], X[ring_start], Y[ring_start], ring_owner, regular
+
+
+def _matches(left, right, n):
+    """Index pairs (i, j) with left[i] == right[j]; both hold sorted numbers below n."""
+    nl, nr = np.bincount(left, minlength=n), np.bincount(right, minlength=n)
+    combos = nl * nr
+    owner = np.repeat(np.arange(n), combos)
+    k = np.arange(owner.size) - np.repeat(np.cumsum(combos) - combos, combos)
+    return (np.cumsum(nl) - nl)[owner] + k // nr[owner], (np.cumsum(nr) - nr)[owner] + k % nr[owner]
+
+
+def _any_inside(px, py, powner, ex0, ey0, ex1, ey1, eowner, n):
+    """Per shape: whether any of its points lies inside its edges (even-odd test)."""
+    # Only edges that reach a point's height can count.
+    low, high = np.full(n, np.inf), np.full(n, -np.inf)
+    np.minimum.at(low, powner, py)
+    np.maximum.at(high, powner, py)
+    reach = np.nonzero((np.minimum(ey0, ey1) <= high[eowner]) & (np.maximum(ey0, ey1) >= low[eowner]))[0]
+    i, j = _matches(powner, eowner[reach], n)
+    j = reach[j]
+    o = orient(ex0[j], ey0[j], ex1[j], ey1[j], px[i], py[i])
+    cross = ((ey0[j] <= py[i]) & (ey1[j] > py[i]) & (o > 0)) | ((ey1[j] <= py[i]) & (ey0[j] > py[i]) & (o < 0))
+    odd = (np.bincount(i, weights=cross, minlength=px.size) % 2) == 1
+    return np.bincount(powner[odd], minlength=n) > 0
+
+
+def _near_other(x0, y0, x1, y1, owner, ox0, oy0, ox1, oy1, other_owner, n):
+    """Indices of the edges that meet the bounding box of the pair's other shape."""
+    box = [np.full(n, np.inf), np.full(n, np.inf), np.full(n, -np.inf), np.full(n, -np.inf)]
+    np.minimum.at(box[0], other_owner, np.minimum(ox0, ox1))
+    np.minimum.at(box[1], other_owner, np.minimum(oy0, oy1))
+    np.maximum.at(box[2], other_owner, np.maximum(ox0, ox1))
+    np.maximum.at(box[3], other_owner, np.maximum(oy0, oy1))
+    return np.nonzero(
+        (np.maximum(x0, x1) >= box[0][owner]) & (np.minimum(x0, x1) <= box[2][owner])
+        & (np.maximum(y0, y1) >= box[1][owner]) & (np.minimum(y0, y1) <= box[3][owner])
+    )[0]
 
 
 def intersects_many(a_parts, b_parts) -> list:
@@ -450,25 +478,21 @@ def intersects_many(a_parts, b_parts) -> list:
     n = len(a_parts)
     if n == 0:
         return []
-    ax0, ay0, ax1, ay1, aown, afx, afy, areg = _edges_of_many(*zip(*a_parts))
-    bx0, by0, bx1, by1, bown, bfx, bfy, breg = _edges_of_many(*zip(*b_parts))
-    na = np.bincount(aown, minlength=n)
-    nb = np.bincount(bown, minlength=n)
-    combos = na * nb
+    ax0, ay0, ax1, ay1, aown, arx, ary, arown, areg = _edges_of_many(*zip(*a_parts))
+    bx0, by0, bx1, by1, bown, brx, bry, brown, breg = _edges_of_many(*zip(*b_parts))
     hit_pair = np.zeros(n, dtype=bool)
-    total = int(combos.sum())
-    if total:
-        pair = np.repeat(np.arange(n), combos)
-        k = np.arange(total) - np.repeat(np.cumsum(combos) - combos, combos)
-        ia = (np.cumsum(na) - na)[pair] + k // nb[pair]
-        ib = (np.cumsum(nb) - nb)[pair] + k % nb[pair]
+    near_a = _near_other(ax0, ay0, ax1, ay1, aown, bx0, by0, bx1, by1, bown, n)
+    near_b = _near_other(bx0, by0, bx1, by1, bown, ax0, ay0, ax1, ay1, aown, n)
+    ia, ib = _matches(aown[near_a], bown[near_b], n)
+    if ia.size:
+        ia, ib = near_a[ia], near_b[ib]
         near = (
             (np.minimum(ax0[ia], ax1[ia]) <= np.maximum(bx0[ib], bx1[ib]))
             & (np.minimum(bx0[ib], bx1[ib]) <= np.maximum(ax0[ia], ax1[ia]))
             & (np.minimum(ay0[ia], ay1[ia]) <= np.maximum(by0[ib], by1[ib]))
             & (np.minimum(by0[ib], by1[ib]) <= np.maximum(ay0[ia], ay1[ia]))
         )
-        ia, ib, pair = ia[near], ib[near], pair[near]
+        ia, ib = ia[near], ib[near]
         if ia.size:
             o1 = orient(ax0[ia], ay0[ia], ax1[ia], ay1[ia], bx0[ib], by0[ib]).astype(int)
             o2 = orient(ax0[ia], ay0[ia], ax1[ia], ay1[ia], bx1[ib], by1[ib]).astype(int)
@@ -476,9 +500,33 @@ def intersects_many(a_parts, b_parts) -> list:
             o4 = orient(bx0[ib], by0[ib], bx1[ib], by1[ib], ax1[ia], ay1[ia]).astype(int)
             # Boxes meet, so two collinear segments overlap.
             hit = ((o1 * o2 <= 0) & (o3 * o4 <= 0)) | ((o1 == 0) & (o2 == 0))
-            hit_pair = np.bincount(pair[hit], minlength=n) > 0
-    a_in_b = _inside_by_parity(afx, afy, bx0, by0, bx1, by1, bown, n) if bown.size else np.zeros(n, bool)
-    b_in_a = _inside_by_parity(bfx, bfy, ax0, ay0, ax1, ay1, aown, n) if aown.size else np.zeros(n, bool)
+            hit_pair = np.bincount(aown[ia[hit]], minlength=n) > 0
+    a_in_b = _any_inside(arx, ary, arown, bx0, by0, bx1, by1, bown, n)
+    b_in_a = _any_inside(brx, bry, brown, ax0, ay0, ax1, ay1, aown, n)
     result = hit_pair | a_in_b | b_in_a
-    regular = areg & breg & (na > 0) & (nb > 0)
+    regular = areg & breg
     return [bool(r) if ok else None for r, ok in zip(result, regular)]
+
+
+def locate_many(px, py, shapes) -> np.ndarray:
+    """Location of each point in its own shape, given as (xs, ys, rings, parts).
+
+    Rings are taken as written, without a closing edge, so a shape may be any
+    set of edges that holds all edges at the point's height.
+    """
+    n = len(px)
+    xs, ys, rings, parts = zip(*shapes)
+    x0, y0, x1, y1, owner, *_ = _edges_of_many(xs, ys, rings)
+    ring_edges = np.maximum(np.concatenate([np.asarray(r, dtype=int) for r in rings]) - 1, 0)
+    part_rings = np.concatenate([np.asarray(p, dtype=int) for p in parts])
+    part = np.repeat(np.repeat(np.arange(part_rings.size), part_rings), ring_edges)
+    qx, qy = px[owner], py[owner]
+    o = orient(x0, y0, x1, y1, qx, qy)
+    on = ((o == 0) & (qx >= np.minimum(x0, x1)) & (qx <= np.maximum(x0, x1))
+          & (qy >= np.minimum(y0, y1)) & (qy <= np.maximum(y0, y1)))
+    cross = ((y0 <= qy) & (y1 > qy) & (o > 0)) | ((y1 <= qy) & (y0 > qy) & (o < 0))
+    inside = (np.bincount(part, weights=cross, minlength=part_rings.size) % 2) == 1
+    part_owner = np.repeat(np.arange(n), [len(p) for p in parts])
+    found = np.where(np.bincount(part_owner[inside], minlength=n) > 0, INTERIOR, OUTSIDE)
+    found[np.bincount(owner[on], minlength=n) > 0] = BOUNDARY
+    return found

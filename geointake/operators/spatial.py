@@ -30,6 +30,8 @@ DEFAULT_CELL = 0.01
 # join shuffles both sides on the cell.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_VERTICES = 5_000_000
+# Positions that one vectorised test takes at a time, which bounds its memory.
+CHUNK_POSITIONS = 1_000_000
 
 
 def with_geometry(df: DataFrame, text_col: str = "geometry", geom_col: str = "geom") -> DataFrame:
@@ -113,11 +115,17 @@ def within_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: p
                 verdict = None if a is None else planar.within(a, b)
             out.iloc[r] = verdict
     return out
+
+
 @F.pandas_udf(T.BooleanType())
 def intersects_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
                    kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
-    """Whether closed areas meet, for a whole Arrow batch of pairs at once."""
-    decided = planar.intersects_many(list(zip(ax, ay, ar)), list(zip(bx, by, br)))
+    """Whether closed areas meet, for many pairs of an Arrow batch at once."""
+    lengths = ax.map(len, na_action="ignore").fillna(0) + bx.map(len, na_action="ignore").fillna(0)
+    decided = []
+    for rows in _chunks(lengths):
+        decided += planar.intersects_many(list(zip(ax[rows], ay[rows], ar[rows])),
+                                          list(zip(bx[rows], by[rows], br[rows])))
     out = []
     for i, verdict in enumerate(decided):
         if verdict is None:
@@ -126,22 +134,29 @@ def intersects_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, a
             verdict = None if a is None or b is None else planar.intersects(a, b)
         out.append(verdict)
     return pd.Series(out, dtype="object")
+
+
 interiors_meet_udf = _pair_udf(planar.interiors_meet)
 shares_segment_udf = _pair_udf(planar.shares_segment)
 
 
+def _chunks(lengths: pd.Series) -> list[pd.Index]:
+    """Consecutive rows grouped so that a group holds about ``CHUNK_POSITIONS`` positions."""
+    groups = lengths.cumsum() // CHUNK_POSITIONS
+    return list(lengths.groupby(groups).groups.values())
+
+
 @F.pandas_udf(T.IntegerType())
 def locate_point_udf(px: pd.Series, py: pd.Series, xs: pd.Series, ys: pd.Series,
                      rings: pd.Series, parts: pd.Series) -> pd.Series:
-    """Location of a point in a shape: -1 outside, 0 boundary, 1 interior."""
-    out = []
-    for x, y, *geo in zip(px, py, xs, ys, rings, parts):
-        shape = _shape(*geo)
-        if shape is None or x is None or y is None or pd.isna(x) or pd.isna(y):
-            out.append(None)
-        else:
-            out.append(int(shape.locate([x], [y])[0]))
-    return pd.Series(out, dtype="object")
+    """Location of a point in a shape with closed rings: -1 outside, 0 boundary, 1 interior."""
+    lengths = xs.map(len, na_action="ignore").fillna(0)
+    known = lengths[(lengths > 0) & px.notna() & py.notna()]
+    out = pd.Series(pd.NA, index=px.index, dtype="Int32")
+    for rows in _chunks(known):
+        shapes = list(zip(xs[rows], ys[rows], rings[rows], parts[rows]))
+        out[rows] = planar.locate_many(px[rows].to_numpy(), py[rows].to_numpy(), shapes)
+    return out
 
 
 @F.pandas_udf(T.DoubleType())

@@ -8,7 +8,7 @@ from importlib import resources
 
 
 # Shared bodies a statement can include by writing {name} where a subquery goes.
-SHARED = ("checked_file_lines", "checked_app_reports")
+SHARED = ("repair_failed_reports", "checked_file_lines", "checked_app_reports")
 
 
 def _read(name: str) -> str:
@@ -21,7 +21,3 @@ def statement_sql(name: str) -> str:
     for shared in SHARED:
         text = text.replace("{" + shared + "}", _read(shared))
     return text
-
-
-def has_statement(name: str) -> bool:
-    return (resources.files(__name__) / f"{name}.sql").is_file()

@@ -9,8 +9,6 @@ the range-partitioned helper in ``geointake.operators.previous``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,7 @@ from geointake.functions import rules as R
 from geointake.operators.previous import with_previous
 from geointake.plans.ingest import FLAG_FIELDS, checked_file_lines, valid_file_reports
 from geointake.session import new_work_dir
-from geointake.sources.tables import DataFolder
-
-log = logging.getLogger(__name__)
+from geointake.sources.tables import DataFolder, table_exists
 
 ORDER = ("time_updated", "file_id", "line_no")
 
@@ -75,113 +71,71 @@ def building_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_FIELDS = ("address", *FLAG_FIELDS)
 
 
-def summarize_lines(valid: DataFrame) -> DataFrame:
-    """Per bin: first/last seen, count and the state of its last line (with its order key)."""
-    return valid.groupBy("bin").agg(
-        F.min("time_updated").alias("first_seen"),
-        F.max("time_updated").alias("last_seen"),
-        F.count(F.lit(1)).alias("reports"),
-        F.max_by(F.struct(*STATUS_FIELDS), _order_key()).alias("state"),
-        F.max(_order_key()).alias("last_key"),
-    )
-
-
-def merge_summaries(status: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch summary into the status table (both keyed by bin).
+class BuildingStatusTable:
+    """Building states keyed by BIN, with the state after every merged file.
 
-    The merge is associative, so merging files one at a time or in groups
-    gives the same table.
+    Merging appends one row per building and file: what that file alone says.
+    These rows combine in any order, so the table after a file is one
+    aggregation over the rows up to it, and late files need no rewrite.
     """
-    s, b = status.alias("s"), batch.alias("b")
-    newer = F.col("s.last_key").isNull() | (
-        F.col("b.last_key").isNotNull() & (F.col("b.last_key") > F.col("s.last_key"))
-    )
-    return s.join(b, F.col("s.bin") == F.col("b.bin"), "full_outer").select(
-        F.coalesce("s.bin", "b.bin").alias("bin"),
-        F.least("s.first_seen", "b.first_seen").alias("first_seen"),
-        F.greatest("s.last_seen", "b.last_seen").alias("last_seen"),
-        (F.coalesce("s.reports", F.lit(0)) + F.coalesce("b.reports", F.lit(0))).alias("reports"),
-        F.when(newer, F.col("b.state")).otherwise(F.col("s.state")).alias("state"),
-        F.when(newer, F.col("b.last_key")).otherwise(F.col("s.last_key")).alias("last_key"),
-    )
-
-
-class BuildingStatusTable:
-    """A keyed status table kept as numbered versions, plus a ledger of merged files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = 0
-        self._current: DataFrame | None = None
-        self._ledger: DataFrame | None = None
-
-    def current(self) -> DataFrame | None:
-        return self._current
-
-    def merge_files(self, valid_lines: DataFrame, file_ids: DataFrame) -> bool:
-        """Merge the valid lines of the given files; files merged before are skipped."""
-        new_files = file_ids.select("file_id").distinct()
-        if self._ledger is not None:
-            new_files = new_files.join(self._ledger, "file_id", "left_anti")
-        new_files = new_files.checkpoint(eager=True)
-        if new_files.isEmpty():
-            return False
-        batch = summarize_lines(valid_lines.join(new_files, "file_id", "left_semi"))
-        merged = batch if self._current is None else merge_summaries(self._current, batch)
-        self.version += 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={self.version}")
-        new_files.write.mode("append").parquet(f"{self.path}/merged_files")
-        self._current = self.spark.read.parquet(f"{self.path}/v={self.version}")
-        self._ledger = self.spark.read.parquet(f"{self.path}/merged_files")
-        log.info("status table version %s written", self.version)
-        return True
-
-    def table(self) -> DataFrame:
-        cur = self._current
-        return cur.select("bin", "first_seen", "last_seen", "reports", "state.*")
-
-
-def merge_building_status(spark: SparkSession, data_dir: str, days_per_merge: int = 7) -> DataFrame:
-    """Build the status table by merging files in delivery order, a few days at a time.
-
-    Each step merges the valid lines of the next files in delivery order and
-    writes a new table version; a file already in the ledger changes nothing.
-    """
-    folder = DataFolder(spark, data_dir)
-    valid = valid_file_reports(folder).checkpoint(eager=True)
-    files = folder.report_files.select("file_id", F.to_date("delivered_at").alias("day"))
-    # Delivery days are bounded by the calendar, not by the data volume.
-    days = sorted(r["day"] for r in files.select("day").distinct().collect())
-    table = BuildingStatusTable(spark, new_work_dir(spark, "merge_building_status"))
-    for start in range(0, len(days), days_per_merge):
-        chunk = days[start:start + days_per_merge]
-        table.merge_files(valid, files.where(F.col("day").isin(chunk)))
-    if table.current() is None:
-        return summarize_lines(valid).select("bin", "first_seen", "last_seen", "reports", "state.*")
-    return table.table()
+        self.path = path
+
+    def merge_files(self, valid_lines: DataFrame) -> None:
+        """Merge all files that ``valid_lines`` holds; files merged before change nothing."""
+        if table_exists(self.spark, self.path):
+            merged = self.spark.read.parquet(self.path).select("file_id").distinct()
+            valid_lines = valid_lines.join(merged, "file_id", "left_anti")
+        per_file = valid_lines.groupBy("bin", "time_updated", "file_id").agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.max_by(F.struct(*STATUS_FIELDS), "line_no").alias("state"),
+        )
+        per_file.write.mode("append").parquet(self.path)
+
+    def table(self, after_file: int | None = None) -> DataFrame:
+        """The status table now, or as it was after ``after_file`` in delivery order."""
+        entries = self.spark.read.parquet(self.path)
+        order = F.struct("time_updated", "file_id")
+        if after_file is not None:
+            last = entries.where(F.col("file_id") == after_file).select(order.alias("last")).limit(1)
+            entries = entries.join(F.broadcast(last), order <= F.col("last"))
+        return entries.groupBy("bin").agg(
+            F.min("time_updated").alias("first_seen"),
+            F.max("time_updated").alias("last_seen"),
+            F.sum("reports").alias("reports"),
+            F.max_by("state", order).alias("state"),
+        ).select("bin", "first_seen", "last_seen", "reports", "state.*")
+
+
+def merge_building_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every file's valid lines into a building status table and return the table."""
+    status = BuildingStatusTable(spark, f"{new_work_dir(spark, 'merge_building_status')}/status")
+    status.merge_files(valid_file_reports(DataFolder(spark, data_dir)))
+    return status.table()
 
 
 # -- BIN repair and gaps --------------------------------------------------
 
 
-def infer_bin_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a BIN for lines whose BIN fails, from valid lines at the same address and ZIP."""
-    folder = DataFolder(spark, data_dir)
-    checked = checked_file_lines(folder.report_files, folder.report_rows)
-    candidates = checked.where(
-        (F.col("bin_ok").isNull() | ~F.col("bin_ok"))
-        & F.col("address").isNotNull() & F.col("zip").isNotNull()
-    ).select("file_id", "line_no", "address", "zip")
-    evidence = (
+def bin_evidence(checked: DataFrame) -> DataFrame:
+    """Per address and ZIP of valid lines: the BIN most of them name (ties to the smaller) and how many do."""
+    return (
         checked.where(F.col("verdict") & ~R.is_placeholder_bin("bin"))
         .groupBy("address", "zip", "bin").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("address", "zip").agg(F.min(F.struct((-F.col("n")).alias("neg"), "bin")).alias("best"))
+        .select("address", "zip", F.col("best.bin").alias("proposed_bin"), (-F.col("best.neg")).alias("support"))
     )
-    return candidates.join(evidence, ["address", "zip"]).select(
-        "file_id", "line_no", F.col("best.bin").alias("proposed_bin"),
-        (-F.col("best.neg")).alias("support"),
-    )
+
+
+def infer_bin_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a BIN for lines whose BIN fails, from valid lines at the same address and ZIP."""
+    folder = DataFolder(spark, data_dir)
+    checked = checked_file_lines(folder.report_files, folder.report_rows)
+    candidates = checked.where(~F.coalesce("bin_ok", F.lit(False))).select("file_id", "line_no", "address", "zip")
+    return candidates.join(bin_evidence(checked), ["address", "zip"]).select(
+        "file_id", "line_no", "proposed_bin", "support")
 
 
 def reports_without_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

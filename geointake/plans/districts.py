@@ -82,9 +82,14 @@ def placed_counts(
     )
 
 
-def district_summary_rows(valid: DataFrame, footprints: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per distinct district geometry text holding at least one pair."""
-    within = footprints_within_districts(footprints, districts)
+def district_summary_rows(
+    valid: DataFrame, footprints: DataFrame, districts: DataFrame, within: DataFrame | None = None
+) -> DataFrame:
+    """One row per distinct district geometry text holding at least one pair.
+
+    ``within`` gives the footprints of each district where they are already known.
+    """
+    within = footprints_within_districts(footprints, districts) if within is None else within
     per_district = placed_counts(valid, footprints, within)
     by_geometry = per_district.join(districts.select("object_id", "geometry"), "object_id").groupBy(
         "geometry"

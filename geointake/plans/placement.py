@@ -9,7 +9,7 @@ and a box filter; the exact planar test runs only on survivors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geointake.operators.components import connected_components
@@ -22,11 +22,12 @@ from geointake.operators.spatial import (
     locate_point_udf,
     pair_test,
     points_in_polygons,
+    polygon_layer,
     shares_segment_udf,
     interiors_meet_udf,
 )
 from geointake.plans.districts import district_polygons, footprint_polygons, footprints_within_districts
-from geointake.plans.ingest import valid_file_reports
+from geointake.plans.ingest import valid_app_reports, valid_file_reports
 from geointake.sources.tables import DataFolder
 
 # Footprints are small; a finer grid keeps building-to-building candidates few.
@@ -40,24 +41,50 @@ def _has_point():
     )
 
 
-def report_point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each valid line's point lies in a footprint carrying its BIN."""
-    folder = DataFolder(spark, data_dir)
-    lines = valid_file_reports(folder).select("file_id", "line_no", "bin", "longitude", "latitude")
-    fp_bins = folder.footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
-    matched = lines.join(fp_bins.select("bin").distinct(), "bin", "left_semi")
-    shapes = footprint_polygons(folder.footprints).select("doitt_id", *[F.col(f"g_{k}") for k in FLAT_PARTS])
-    candidates = matched.where(_has_point()).join(fp_bins, "bin").repartition("file_id", "line_no")
+def points_in_own_footprint(points: DataFrame, keys: list[str], footprints: DataFrame) -> DataFrame:
+    """``points`` whose BIN a footprint carries, with ``inside``: whether one of those footprints holds the point.
+
+    ``keys`` identify a point.  A point without coordinates gets null.
+    """
+    bins = footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
+    matched = points.join(bins.select("bin").distinct(), "bin", "left_semi")
+    shapes = footprint_polygons(footprints).select("doitt_id", *[F.col(f"g_{k}") for k in FLAT_PARTS])
+    candidates = matched.where(_has_point()).join(bins, "bin").repartition(*keys)
     located = (
         candidates.join(shapes, "doitt_id")
         .withColumn("loc", locate_point_udf(F.col("longitude"), F.col("latitude"), *flat_args("g")))
-        .groupBy("file_id", "line_no")
+        .groupBy(*keys)
         .agg(F.max(F.col("loc") >= 0).alias("hit"))
     )
-    return matched.join(located, ["file_id", "line_no"], "left").select(
-        "file_id", "line_no", "bin",
-        F.when(_has_point(), F.coalesce("hit", F.lit(False))).alias("inside"),
-    )
+    return matched.join(located, keys, "left").withColumn(
+        "inside", F.when(_has_point(), F.coalesce("hit", F.lit(False)))).drop("hit")
+
+
+def report_point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each valid line's point lies in a footprint carrying its BIN."""
+    folder = DataFolder(spark, data_dir)
+    lines = valid_file_reports(folder).select("file_id", "line_no", "bin", "longitude", "latitude")
+    placed = points_in_own_footprint(lines, ["file_id", "line_no"], folder.footprints)
+    return placed.select("file_id", "line_no", "bin", "inside")
+
+
+def footprint_point_mismatch_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: valid reports whose point misses their building, ranked from the smallest share.
+
+    Reports are first counted per building and point, so a point that many
+    reports share is tested once.
+    """
+    folder = DataFolder(spark, data_dir)
+    place = ["source", "bin", "longitude", "latitude"]
+    reports = valid_file_reports(folder).select(*place).unionByName(
+        valid_app_reports(folder.app_reports).withColumn("source", F.lit("app")).select(*place))
+    points = reports.groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
+    per_source = points_in_own_footprint(points, place, folder.footprints).groupBy("source").agg(
+        F.sum("n").alias("judged"),
+        F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside"),
+    ).withColumn("share", F.col("outside") / F.col("judged"))
+    # One row per channel: a handful of rows in one window.
+    return per_source.withColumn("rank", F.rank().over(Window.orderBy("share")))
 
 
 def _point_districts(folder: DataFolder) -> DataFrame:
@@ -155,3 +182,17 @@ def nearest_footprint_for_unmatched(spark: SparkSession, data_dir: str) -> DataF
     nearest = nearest_for_points(lines, ["file_id", "line_no"], fps, "doitt_id")
     bins = folder.footprints.select("doitt_id", F.col("bin").alias("footprint_bin")).dropDuplicates(["doitt_id"])
     return nearest.join(bins, "doitt_id").select("file_id", "line_no", "doitt_id", "footprint_bin", "distance")
+
+
+def flooded_buildings(footprints: DataFrame, extents: DataFrame) -> DataFrame:
+    """Per flood extent and BIN: how many distinct footprints the extent reaches.
+
+    ``extents`` has extent_id and GeoJSON geometry text.  Sharing a single
+    point counts, so partly flooded buildings are listed.
+    """
+    buildings = footprint_polygons(footprints)
+    floods = polygon_layer(extents, "extent_id")
+    pairs = candidate_pairs(buildings, floods, "doitt_id", "extent_id", nested=False)
+    reached = pair_test(pairs, buildings, floods, "doitt_id", "extent_id", intersects_udf, "reached").where("reached")
+    bins = footprints.where(F.col("bin").isNotNull()).select("doitt_id", "bin").distinct()
+    return reached.join(bins, "doitt_id").groupBy("extent_id", "bin").agg(F.count(F.lit(1)).alias("footprints"))

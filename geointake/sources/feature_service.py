@@ -12,18 +12,38 @@ import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geointake.session import new_work_dir
+
 Fetcher = Callable[[str, dict], str]
 
-# Query parameters of the two layer services: the footprint service takes a
-# row limit; the district service is asked for every row, every field, as GeoJSON.
-FOOTPRINT_PARAMS = {"$limit": 100_000_000}
-DISTRICT_PARAMS = {"where": "1=1", "outFields": "*", "f": "geojson"}
+PAGE_SIZE = 1000
+MAX_WAVE = 1024
+
+
+class Service(NamedTuple):
+    """A feature service: its address, fixed query parameters and the names of its paging parameters."""
+
+    url: str
+    params: dict
+    offset_param: str
+    limit_param: str
+
+
+def footprint_service(url: str) -> Service:
+    return Service(url, {}, "$offset", "$limit")
+
+
+def district_service(url: str) -> Service:
+    """Asks for every row and field, with geometry, as GeoJSON."""
+    params = {"where": "1=1", "outFields": "*", "f": "geojson", "returnGeometry": "true"}
+    return Service(url, params, "resultOffset", "resultRecordCount")
 
 
 def http_get(url: str, params: dict, timeout: float = 300.0) -> str:
@@ -39,21 +59,39 @@ def http_get(url: str, params: dict, timeout: float = 300.0) -> str:
         return response.read().decode("utf-8")
 
 
-def page_requests(
+def page_requests(spark: SparkSession, service: Service, first: int, last: int, page_size: int) -> DataFrame:
+    """One request row per response from ``first`` up to ``last`` (from 1): url, parameters and number."""
+    fields = [F.lit(v).alias(k) for k, v in service.params.items()]
+    fields += [((F.col("id") - 1) * page_size).alias(service.offset_param),
+               F.lit(page_size).alias(service.limit_param)]
+    return spark.range(first, last).select(
+        F.lit(service.url).alias("url"), F.to_json(F.struct(*fields)).alias("params"),
+        F.col("id").cast("int").alias("response"))
+
+
+def download_layer(
     spark: SparkSession,
-    url: str,
-    page_size: int,
-    pages: int,
-    base_params: dict | None = None,
-    offset_param: str = "$offset",
-    limit_param: str = "$limit",
+    service: Service,
+    properties: T.StructType,
+    fetch: Fetcher | None = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One request row per page: url, page number and JSON-encoded parameters."""
-    fields = [F.lit(v).alias(k) for k, v in (base_params or {}).items()]
-    fields += [(F.col("id") * page_size).alias(offset_param), F.lit(page_size).alias(limit_param)]
-    return spark.range(pages).select(
-        F.lit(url).alias("url"), F.col("id").alias("page"), F.to_json(F.struct(*fields)).alias("params")
-    )
+    """Every feature of a service, with the number of the ``response`` that brought it.
+
+    Responses are fetched in waves that double in size, until one holds fewer
+    than ``page_size`` features, so no total has to be known beforehand.  A
+    failed request fails the job.
+    """
+    folder = new_work_dir(spark, "download_layer")
+    first, wave = 1, 1
+    while True:
+        requests = page_requests(spark, service, first, first + wave, page_size)
+        fetch_pages(requests, fetch).write.mode("append").parquet(folder)
+        pages = spark.read.parquet(folder)
+        count = F.size(F.from_json("body", "features array<string>")["features"])
+        if not pages.where((F.col("response") >= first) & (count < page_size)).isEmpty():
+            return features_from_pages(pages, properties, keep=("response",))
+        first, wave = first + wave, min(2 * wave, MAX_WAVE)
 
 
 def file_requests(spark: SparkSession, urls: list[str]) -> DataFrame:
@@ -62,21 +100,26 @@ def file_requests(spark: SparkSession, urls: list[str]) -> DataFrame:
 
 
 def fetch_pages(requests: DataFrame, fetch: Fetcher | None = None) -> DataFrame:
-    """Fetch every request row on the executors: url, params, body."""
+    """Fetch every request row on the executors and add the response's ``body``."""
     fetcher = fetch or http_get
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            bodies = [fetcher(u, json.loads(p) if p else {}) for u, p in zip(pdf["url"], pdf["params"])]
-            yield pd.DataFrame({"url": pdf["url"], "params": pdf["params"], "body": bodies})
+            # One response at a time, so that a task never holds many.
+            for i in range(len(pdf)):
+                row = pdf.iloc[i:i + 1]
+                yield row.assign(body=fetcher(row["url"].iloc[0], json.loads(row["params"].iloc[0] or "{}")))
+
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = T.StructType([*requests.schema.fields, T.StructField("body", T.StringType())])
+    return requests.repartition(partitions).mapInPandas(run, schema)
 
-    spread = requests.select("url", F.coalesce("params", F.lit("{}")).alias("params"))
-    spread = spread.repartition(max(1, int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    return spread.mapInPandas(run, "url string, params string, body string")
 
+def features_from_pages(pages: DataFrame, properties: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each page body as a FeatureCollection: properties as columns plus geometry text.
 
-def features_from_pages(pages: DataFrame, properties: T.StructType) -> DataFrame:
-    """Parse each page body as a FeatureCollection: properties as columns plus geometry text."""
+    ``keep`` names columns of ``pages`` to repeat on each feature.
+    """
     feature = T.StructType(
         [
             T.StructField("type", T.StringType()),
@@ -85,6 +128,6 @@ def features_from_pages(pages: DataFrame, properties: T.StructType) -> DataFrame
         ]
     )
     collection = T.StructType([T.StructField("features", T.ArrayType(feature))])
-    parsed = pages.select(F.from_json("body", collection).alias("doc"))
-    features = parsed.select(F.inline("doc.features"))
-    return features.select(*[F.col(f"properties.{f.name}").alias(f.name) for f in properties.fields], "geometry")
+    parsed = pages.select(*keep, F.from_json("body", collection, {"mode": "FAILFAST"}).alias("doc"))
+    features = parsed.select(*keep, F.inline("doc.features"))
+    return features.select(*keep, *[F.col(f"properties.{f.name}").alias(f.name) for f in properties.fields], "geometry")

@@ -7,7 +7,7 @@ collinear overlaps common, which is where exactness matters.
 from __future__ import annotations
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from jts import Jts
@@ -92,6 +92,7 @@ def jts(spark):
 
 @settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(a=piece(), b=container())
+@example(a=[[ring(0, 0, 1, 1)], [ring(4, 4, 5, 5)]], b=[[ring(3, 3, 8, 8)]])
 def test_predicates_match_jts(jts, a, b):
     ga, gb = jts.read(to_wkt(a)), jts.read(to_wkt(b))
     sa, sb = to_shape(a), to_shape(b)
