@@ -7,9 +7,10 @@ points fall at random heights and components, and a point counts if its height
 is within w.  Two texts therefore agree on a component with exactly their weighted
 Jaccard similarity, and a shingle costs as many processes as its count has binary digits.
 
-Components are banded; texts that share a band are compared with one of
-them, chosen at random per band, on their whole multisets.  Where such a
-comparison fails, the band's texts are banded again, more finely, and compared once more.
+Components are banded, and texts that share a band are compared on their whole multisets.
+First comes one text of each band, the one that shares bands with the most others: among edited copies
+that is the original, which joins them into one class.  Then all texts of a band that still
+holds several classes are compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ from geointake.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COMPONENTS = 80
-COARSE = (16, 5)  # bands and components a band
-FINE = (13, 6)
+BANDS = (16, 5)  # bands and components a band
+BLOCK = 256  # texts; two blocks are compared at a time
+COLUMNS = 4096  # elements of a block that are multiplied at a time
 ELEMENT_BITS = 44
 TABLE_BITS = 25  # of the table that tells tasks which texts to compare: 4 MB
 
@@ -97,19 +100,15 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Coarse and fine bands of each text; none for texts without words."""
+    """Bands of each text; none for texts without words."""
     for batch in batches:
-        coarse, fine = [], []
+        found = []
         for piece in slices(batch.column(1)):
             row, shingle, counts = multiset(piece)
-            signature = signatures(row, shingle, counts, piece.rows)
+            made = bands(signatures(row, shingle, counts, piece.rows), BANDS)
             filled = np.bincount(row, minlength=piece.rows) > 0
-            for out, shape in ((coarse, COARSE), (fine, FINE)):
-                made = bands(signature, shape)
-                out += [made[i] if filled[i] else made[i, :0] for i in range(piece.rows)]
-        yield pa.record_batch(
-            [batch.column(0), batch.column(2), _lists(coarse, pa.int64()), _lists(fine, pa.int64())],
-            ["id", "digest", "coarse", "fine"])
+            found += [made[i] if filled[i] else made[i, :0] for i in range(piece.rows)]
+        yield pa.record_batch([batch.column(0), batch.column(2), _lists(found, pa.int64())], ["id", "digest", "bands"])
 
 
 def elements(column: pa.Array) -> pa.ListArray:
@@ -148,20 +147,73 @@ def _multisets(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.select("id", "text", slot.alias("slot")).mapInArrow(wanted, f"id {kind}, elements array<int>")
 
 
-def _star(keys: DataFrame) -> DataFrame:
-    """(key, id, hub) for every id that shares its key; the hub is a random one of them."""
-    hubs = keys.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("key", "id").alias("order"), F.col("id"))).alias("hub"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1").select("key", F.col("hub.id").alias("hub"))
-    return keys.join(hubs, "key").where("id != hub")
+def _members(texts: DataFrame) -> DataFrame:
+    """(key, id, reach) for every band that several texts share; ``reach`` counts the texts in all bands of a text."""
+    keys = texts.select("id", F.explode("bands").alias("key")).distinct()
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("reach"), F.collect_list("key").alias("keys")).select(
+        F.explode("keys").alias("key"), "id", "reach")
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Whether the multisets of each distinct (id, hub) overlap enough."""
-    both = pairs.select("id", "hub").distinct().join(texts, "id").join(
-        texts.select(F.col("id").alias("hub"), F.col("elements").alias("others")), "hub")
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (id, hub) whose multisets overlap enough."""
+    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("elements").alias("others")), "hub")
     common = F.size(F.array_intersect("elements", "others"))
-    return both.select("id", "hub", (common >= similarity * (F.size("elements") + F.size("others") - common)).alias("alike"))
+    return both.where(common >= similarity * (F.size("elements") + F.size("others") - common)).select(pairs.columns)
+
+
+def _links_within(group: pa.Table, similarity: float) -> pa.Table:
+    """(src, dst) links between the classes of a group's texts, at most one for each class."""
+    texts, sizes = group.num_rows, pc.list_value_length(group["elements"]).to_numpy()
+    _, column, counts = np.unique(pc.list_flatten(group["elements"]).to_numpy(), return_inverse=True, return_counts=True)
+    row, several = np.repeat(np.arange(texts), sizes), counts > 1
+    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((texts, texts), np.float32)
+    for start in range(0, int(several.sum()), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        held = np.zeros((texts, min(COLUMNS, int(several.sum()) - start)), np.float32)
+        held[row[low:high], column[low:high] - start] = 1
+        common += held @ held.T
+    alike = common >= similarity * (sizes[:, None] + sizes - common)
+
+    classes = group["class"].combine_chunks().dictionary_encode()
+    own = classes.indices.to_numpy()
+    label, before = own, None
+    while before is None or (label != before).any():
+        least = np.full(len(classes.dictionary), texts)
+        np.minimum.at(least, own, np.where(alike, label, texts).min(1, initial=texts))
+        label, before = np.minimum(label, least[own]), label
+    src, at = np.unique(own[label != own], return_index=True)
+    return pa.table({"src": classes.dictionary.take(pa.array(src)), "dst": classes.dictionary.take(pa.array(label[label != own][at]))})
+
+
+def _links(members: DataFrame, texts: DataFrame, similarity: float, path: str) -> DataFrame:
+    """(src, dst) links that join all texts which a chain of similar pairs connects."""
+    spark = members.sparkSession
+    members.groupBy("key").agg(F.max(F.struct("reach", F.xxhash64("id").alias("order"), F.col("id").alias("hub"))).alias("first")).select(
+        "key", "first.hub").write.parquet(f"{path}/hubs")
+    hubs = spark.read.parquet(f"{path}/hubs")
+    pairs = members.join(hubs, "key").where("id != hub").select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct()
+    _alike(pairs, texts, similarity).select(F.col("id").alias("src"), F.col("hub").alias("dst")).write.parquet(f"{path}/first")
+    first = spark.read.parquet(f"{path}/first")
+    classes = connected_components(first.select(F.col("src").alias("id")).union(first.select("dst")).distinct(), first)
+
+    # A hub has met all texts of its band.
+    left = members.join(hubs.withColumnRenamed("hub", "id"), ["key", "id"], "left_anti").join(classes, "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("class"))
+    left.write.parquet(f"{path}/left")
+    left = spark.read.parquet(f"{path}/left")
+    blocks = left.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where(
+        "low != high").select("key", "blocks")
+    dealt = left.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 OR block != other")
+    groups = dealt.select("id", "class", "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    kind = members.schema["id"].dataType.simpleString()
+    more = groups.join(texts, "id").groupBy("key", "one", "two").applyInArrow(
+        lambda group: _links_within(group, similarity), f"src {kind}, dst {kind}")
+    return classes.where("id != component").select(F.col("id").alias("src"), F.col("component").alias("dst")).union(more)
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -182,7 +234,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         F.col("doc_id").alias("id"), "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     kind = rows.schema["id"].dataType.simpleString()
     rows.mapInArrow(
-        sketch, f"id {kind}, digest string, coarse array<bigint>, fine array<bigint>").write.parquet(f"{path}/sketches")
+        sketch, f"id {kind}, digest string, bands array<bigint>").write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
     # Exact copies first: only the smallest id of each distinct text goes on.
@@ -191,21 +243,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     copies = spark.read.parquet(f"{path}/copies")
     distinct = sketches.join(copies.where("id = hub").select("id").distinct(), "id", "left_semi")
 
-    _star(distinct.select("id", F.explode("coarse").alias("key")).distinct()).write.parquet(f"{path}/stars")
-    stars = spark.read.parquet(f"{path}/stars")
-    _multisets(rows, stars.select("id").union(stars.select("hub"))).write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
-    _compare(stars, texts, similarity).write.parquet(f"{path}/compared")
-    compared = spark.read.parquet(f"{path}/compared")
-
-    unsure = stars.join(compared.where("NOT alike"), ["id", "hub"], "left_semi").select("key").distinct()
-    members = stars.join(unsure, "key", "left_semi")
-    members = members.select("id").union(members.select("hub")).distinct()
-    again = _star(distinct.join(members, "id", "left_semi").select("id", F.explode("fine").alias("key")).distinct())
-    more = _compare(again.join(compared, ["id", "hub"], "left_anti"), texts, similarity)
-
-    compared.union(more).where("alike").select(F.col("id").alias("src"), F.col("hub").alias("dst")).union(
-        copies.where("id != hub")).distinct().write.parquet(f"{path}/links")
+    _members(distinct).write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    _multisets(rows, members.select("id")).write.parquet(f"{path}/texts")
+    _links(members, spark.read.parquet(f"{path}/texts"), similarity, f"{path}/compared").union(
+        copies.where("id != hub").select("id", "hub")).distinct().write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     linked = links.select("src").union(links.select("dst")).distinct().withColumnRenamed("src", "id")
     classes = connected_components(linked, links).select(F.col("id").alias("doc_id"), "component", "component_size")

@@ -60,3 +60,19 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id, r.class_id) for r in nd.near_duplicate_classes(docs).collect())
     assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 7), (8, 7), (9, 9), (9, 9)]
     assert nd.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_edited_copies_stay_with_their_original(spark):
+    """Copies here are like their original, but seldom like each other."""
+    random = np.random.default_rng(5)
+    original = random_text(random, 304).split()
+    rows = [(1000, " ".join(original))]
+    for copy in range(1000):
+        changed, at = list(original), random.integers(0, 280)
+        for i in range(20):
+            changed[at + i] = f"new{copy}x{i}"
+        rows.append((copy, " ".join(changed)))
+    assert all(overlap(rows[0][1], text) >= 0.8 for _, text in rows[1:])
+    assert np.mean([overlap(rows[i][1], rows[i + 1][1]) >= 0.8 for i in range(1, 1000)]) < 0.2
+    got = nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.class_id, r.class_size) for r in got.collect()} == {(0, 1001)}
