@@ -3,14 +3,15 @@
 Pages of one host are laid over each other: every element path becomes a node of the
 site's tree, with the contents it had on each page.  A node whose content repeats from
 page to page, or is mostly links, is part of the site's frame and has low importance; one
-whose content differs is what readers come for.  What an element is called (nav,
-footer, "sidebar") counts as well.  Branches of low importance are cut from every page.
+whose content differs is what readers come for.  What an element is called (a class
+"sidebar") lowers its importance.  A page that marks its article is cut to that.  Branches of low importance are cut from every page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,10 +24,12 @@ from geointake.session import new_work_dir
 from geointake.sources.tables import read_table
 
 LEAST_IMPORTANCE = 0.3
+NAMED_IMPORTANCE = 0.5  # of elements named as frame, as a share of what their contents give
 
 # A comment, an element whose content is never text, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -62,26 +65,48 @@ FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form
 
 class Block(NamedTuple):
     path: str
-    kind: str  # frame, article or plain, by the names of the elements around it
+    # By the elements around it: frame, article, plain, named (a class or id sounds like frame),
+    # held (an article within such an element) or part (such an element within an article).
+    kind: str
     text: str
     link_chars: int
 
 
 def _kind(tag: str, attributes: str, around: str) -> tuple[str, str]:
     """(name within the path, kind) of an element."""
-    names, label = set(), tag
+    names, label, role = set(), tag, False
     for key, *values in NAMED.findall(attributes) if attributes else ():
         value = next(filter(None, values), "")
         if key.lower() == "role":
-            names |= {"ad"} if value.lower() in FRAME_ROLES else set()
+            role = value.lower() in FRAME_ROLES
         else:
             names |= {x.lower() for x in NAME_PART.findall(value)}
             label += f".{re.sub(r'[0-9]+', '', value)}"
-    frame = tag in FRAME_TAGS or names & FRAME_NAMES or HIDDEN.search(attributes) or (
-        around != "article" and (tag == "header" or "header" in names))
+    inside = around in ("article", "held", "part")
+    frame = tag in FRAME_TAGS or role or HIDDEN.search(attributes) or (tag == "header" and not inside)
     if around == "frame" or (frame and tag not in ("html", "body", "main")):
         return label, "frame"
-    return label, "article" if around == "article" or tag in ARTICLE_TAGS else "plain"
+    if tag in ARTICLE_TAGS:
+        return label, {"plain": "article", "named": "held"}.get(around, around)
+    if tag not in ("html", "body") and (names & FRAME_NAMES or ("header" in names and not inside)):
+        return label, "part" if inside else "named"
+    return label, around
+
+
+def kept_kinds(found: list[Block]) -> set[str]:
+    """The kinds of blocks that a page's main text may have.
+
+    That is the article alone, if it is no shorter than the plain text around it.  Parts named as frame belong
+    to the article if they are most of it, and articles in elements named as frame count where there are no others.
+    """
+    size = Counter()
+    for block in found:
+        size[block.kind] += len(block.text)
+    kinds = {"article"} if size["article"] else {"held"}
+    if size["part"] > sum(size[k] for k in kinds):
+        kinds |= {"held", "part"}
+    marked = sum(size[k] for k in kinds)
+    return kinds if marked and marked >= size["plain"] else kinds | {"plain", "named"}
 
 
 def blocks(page: str) -> Iterator[Block]:
@@ -105,7 +130,7 @@ def blocks(page: str) -> Iterator[Block]:
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag == "span" and found["attributes"] and _kind(tag, found["attributes"], stack[-1][2])[1] == "frame"):
+        if tag in INLINE and not (tag == "span" and found["attributes"] and _kind(tag, found["attributes"], stack[-1][2])[1] in ("frame", "named", "part")):
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
@@ -154,10 +179,10 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, kind, importance) of every node of every site's tree.
 
-    ``pages`` has ``host`` and ``html``.  Importance is 0 for elements named as frame and 1
+    ``pages`` has ``host`` and ``html``.  Importance is 0 for frame elements and 1
     within an article.  Elsewhere it is the entropy of the node's contents over the site's
-    different pages, 1 if no content repeats, times the share of text that isn't links; on
-    sites that mark their articles, what stands outside counts for nothing.
+    different pages, 1 if no content repeats, times the share of text that isn't links, and
+    lower for elements named as frame.
     """
     nodes = pages.select("host", F.md5("html").alias("page"), "html").mapInArrow(_nodes, NODES)
     # Copies of a whole page say nothing about the frame: they count once.
@@ -166,13 +191,12 @@ def style_tree(pages: DataFrame) -> DataFrame:
     tree = contents.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("repeats"),
         (F.sum("link_chars") / F.sum("chars")).alias("links"))
-    marked = tree.groupBy("host").agg(
-        (F.coalesce(F.max(F.when(F.col("kind") == "article", F.col("pages"))), F.lit(0.0)) * 2 > F.max("pages")).alias("has_articles"))
     entropy = F.when(F.col("pages") > 1, 1 - F.col("repeats") / (F.col("pages") * F.ln("pages"))).otherwise(1.0)
-    return tree.join(marked, "host").select(
+    plain = entropy * (1 - F.col("links"))
+    return tree.select(
         "host", "path", "kind",
-        F.when(F.col("kind") == "frame", 0.0).when(F.col("kind") == "article", 1.0)
-        .when(F.col("has_articles"), 0.0).otherwise(entropy * (1 - F.col("links"))).alias("importance"))
+        F.when(F.col("kind") == "frame", 0.0).when(F.col("kind") == "plain", plain)
+        .when(F.col("kind") == "named", plain * NAMED_IMPORTANCE).otherwise(1.0).alias("importance"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -193,7 +217,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     @F.udf("string", useArrow=True)
     def main_text(source: str | None, cut: list[str] | None) -> str:
         low = set(cut or ())
-        return "\n".join(b.text for b in blocks(source or "") if f"{b.kind} {b.path}" not in low)
+        found = list(blocks(source or ""))
+        kinds = kept_kinds(found)
+        return "\n".join(b.text for b in found if b.kind in kinds and f"{b.kind} {b.path}" not in low)
 
     # Stored, so that Spark knows its size and sends it to the pages where it is small.
     joined = rows.join(spark.read.parquet(path), "host", "left").withColumn("text", main_text("html", "cut"))

@@ -116,3 +116,22 @@ def test_unnamed_frames_are_told_by_their_repetition(spark):
     body = "<div class='a'>Same on every page</div><div class='b'><p>Story {0} tells {0}</p></div><div class='c'><a href='#'>Link {0}</a></div>"
     pages = spark.createDataFrame([(i, "http://a.example/", page(body.format(i))) for i in range(12)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {i: f"Story {i} tells {i}" for i in range(12)}
+
+
+def test_pages_without_article_keep_their_text_on_sites_with_articles(spark):
+    bodies = [f"<{'article' if i % 5 < 3 else 'div class=content'}>Story {i} tells {i}</><div class='a'>Same</div>" for i in range(20)]
+    pages = spark.createDataFrame([(i, "http://a.example/", page(b.replace("</>", "</article>" if i % 5 < 3 else "</div>")))
+                                   for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {i: f"Story {i} tells {i}" for i in range(20)}
+
+
+@pytest.mark.parametrize("body", [
+    "<div class='layout has-sidebar'><article>Long story</article></div>",
+    "<div id='page' class='no-sidebar'><main>Long story</main><div class='share'>tweet</div></div>",
+    "<article class='post has-comments'>Long story<div class='share'>tweet</div></article>",
+    "<main><div class='has-sidebar'><article>Long story</article></div></main>",
+    "<article><svg class='icon'/>Long story</article><svg><text>no</text></svg>",
+])
+def test_names_and_icons_never_cut_the_article(body):
+    found = list(main_text.blocks(page(body)))
+    assert [b.text for b in found if b.kind in main_text.kept_kinds(found)] == ["Long story"]
