@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import hmac
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,12 +31,15 @@ PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@(?=[\w-]+(?:\.[\w-]+)+))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])[0-9a-f]{24,128}(?![0-9A-Za-z])|(?<![0-9A-Za-z])(?=[A-F]*[0-9])[0-9A-F]{24,128}(?![0-9A-Za-z]))"
     r"|(?P<ip>(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\w|\.\d))"
-    r"|(?P<iso>(?<![\w-])(?:19|20)\d\d-(?:0\d|1[0-2])-[0-3]\d(?![\w-]))"
-    r"|(?P<slash>(?<![\w/])[0-3]?\d/[01]?\d/(?:19|20)\d\d(?![\w/]))"
+    r"|(?P<iso>(?<![\w-])(?:19|20)\d\d-(?:0\d|1[0-2])-[0-3]\d(?=T\d\d:?\d\d|(?![\w-])))"
+    r"|(?P<slash>(?<![\w/])[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/]))"
+    r"|(?P<dotted>(?<![\w.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\w|\.\d))"
     r"|(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w))"
 )
+# Its check digits tell an account number from other text, and where it ends.
+IBAN = re.compile(r"(?<!\w)(?![0-9A-F]{24})[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)")
 # Every pattern needs an at sign or two digits in reach of each other.
 CANDIDATE = r"@|[0-9][0-9a-fA-F. ()/-]{0,3}[0-9]"
 
@@ -75,6 +79,26 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_digits(country: str, body: str) -> str:
+    """The check digits of an international account number."""
+    return f"{98 - int(''.join(str(int(x, 36)) for x in f'{body}{country}00')) % 97:02}"
+
+
+@lru_cache(1)
+def late_days() -> list[int]:
+    """All days after the 12th of their month."""
+    return [day for day in range(FIRST_DAY, LAST_DAY + 1) if dt.date.fromordinal(day).day > 12]
+
+
+def iban_at_start(text: str) -> str:
+    """The longest run of whole words at the start of ``text`` that is an account number, or nothing."""
+    for end in (len(text), *(i for i in range(len(text) - 1, 0, -1) if text[i] == " ")):
+        plain = text[:end].replace(" ", "")
+        if 15 <= len(plain) <= 34 and iban_digits(plain[:2], plain[4:]) == plain[2:4]:
+            return text[:end]
+    return ""
+
+
 class Pseudonyms:
     """Rewrites texts; ``back`` undoes it with the same key."""
 
@@ -109,6 +133,23 @@ class Pseudonyms:
             return None
         return dt.date.fromordinal(FIRST_DAY + self._permute("date", at, LAST_DAY - FIRST_DAY + 1))
 
+    def _month_first(self, year: int, month: int, day: int) -> str | None:
+        """Only a day after the 12th shows that the month comes first, so its pseudonym has one, too."""
+        days = late_days()
+        try:
+            at = bisect_left(days, dt.date(year, month, day).toordinal())
+        except ValueError:
+            return None
+        date = dt.date.fromordinal(days[self._permute("month first", at, len(days))])
+        return f"{date.month:02}/{date.day:02}/{date.year}"
+
+    def _iban(self, text: str) -> str:
+        """Another account number of the same country and form."""
+        plain = text.replace(" ", "")
+        body = self._refill("iban " + plain[:2], plain[4:], ("0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        refill = iter(plain[:2] + iban_digits(plain[:2], body) + body)
+        return re.sub(r"\S", lambda _: next(refill), text)
+
     def _value(self, kind: str, text: str) -> str:
         digits = re.sub(r"\D", "", text)
         if kind == "email":
@@ -121,10 +162,15 @@ class Pseudonyms:
         if kind == "iso":
             date = self._date(*map(int, text.split("-")))
             return date.isoformat() if date else text
-        if kind == "slash":
-            day, month, year = map(int, text.split("/"))
+        if kind in ("slash", "dotted"):
+            mark = "/" if kind == "slash" else "."
+            day, month, year = map(int, text.split(mark))
+            if kind == "slash" and month > 12:
+                return self._month_first(year, day, month) or text
             date = self._date(year, month, day)
-            return f"{date.day:02}/{date.month:02}/{date.year}" if date else text
+            return f"{date.day:02}{mark}{date.month:02}{mark}{date.year}" if date else text
+        if kind == "iban":
+            return self._iban(text)
         if kind == "ssn":  # area 001 to 899 without 666, group 01 to 99, serial 0001 to 9999
             area, group, serial = map(int, text.split("-"))
             value = self._permute(kind, ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999)
@@ -150,6 +196,14 @@ class Pseudonyms:
         return body + str((int(luhn_digit(body)) + wrong + 1) % 10)
 
     def __call__(self, text: str) -> str:
+        out, at = [], 0
+        for found in IBAN.finditer(text):
+            if account := iban_at_start(found[0]):
+                out += [self._others(text[at : found.start()]), self.value("iban", account)]
+                at = found.start() + len(account)
+        return "".join([*out, self._others(text[at:])])
+
+    def _others(self, text: str) -> str:
         return PATTERN.sub(lambda m: self.value(m.lastgroup, m[0]), text)
 
 
@@ -162,7 +216,7 @@ def pseudonymize(documents: DataFrame, key: bytes, text: str = "text", back: boo
     """``documents`` with personal data in ``text`` replaced; rows, order of columns and all else stay.
 
     Found are e-mail addresses (the part before the at sign changes), IPv4 addresses,
-    dates from 1900 to 2099, US social security numbers, card and account numbers of 13 to
+    dates from 1900 to 2099 (2024-02-29, also before a time, 29/02/2024, 02/29/2024 and 29.02.2024), IBANs, US social security numbers, card and account numbers of 13 to
     19 digits, phone numbers and hexadecimal secrets of 24 digits and more.  Impossible dates and
     texts without such data stay as they are, nulls stay null.  ``n_chars`` stays right but for
     IP addresses and one-digit days, whose pseudonyms may be longer; it is updated if the table has it.

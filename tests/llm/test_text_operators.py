@@ -33,6 +33,30 @@ def test_pseudonyms_keep_formats_and_come_back():
     assert pseudonyms.Pseudonyms(b"other")(PERSONAL) != new
 
 
+# Dates and account numbers made up for the test, or from public examples of the format.
+@pytest.mark.parametrize("old, form", [
+    ("12.03.1985", r"\d\d\.\d\d\.\d{4}"),
+    ("12/25/1985", r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}"),
+    ("1985-03-12T10:00:00", r"\d{4}-\d\d-\d\dT10:00:00"),
+    ("DE89370400440532013000", r"DE\d{20}"),
+    ("GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d"),
+])
+def test_dates_and_accounts_keep_their_format(old, form):
+    new = pseudonyms.Pseudonyms(b"key")(f"on {old}.")
+    assert re.fullmatch(f"on {form}\\.", new) and old not in new
+    assert pseudonyms.Pseudonyms(b"key", back=True)(new) == f"on {old}."
+    if old[:2].isalpha():
+        plain = new[3:-1].replace(" ", "")
+        assert pseudonyms.iban_digits(plain[:2], plain[4:]) == plain[2:4]
+
+
+def test_words_around_account_numbers_hide_nothing():
+    # A public example of an account number, and a made-up text around a test card.
+    new = pseudonyms.Pseudonyms(b"key")("BE68 5390 0754 7034 BANK, ID12 4111 1111 1111 1111")
+    assert re.fullmatch(r"BE\d\d \d{4} \d{4} \d{4} BANK, ID12 \d{4} \d{4} \d{4} \d{4}", new)
+    assert "5390 0754" not in new and "4111 1111" not in new
+
+
 def test_equal_values_stay_linked_and_other_texts_stay_whole(spark):
     clean = ["", None, "version 2.0, section 3.1.4 of 2023-02-30", "1,000,000 words in 1999", "a@b", "x " * 50_000]
     rows = [(i, t, -1 if t is None else len(t)) for i, t in enumerate([*clean, f"first {PERSONAL}", f"second {PERSONAL}"])]
