@@ -111,21 +111,26 @@ def _fold(raw: np.ndarray) -> np.ndarray:
     return data
 
 
-def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Walk a string column; every row is in exactly one slice."""
+def slices(
+    column: pa.Array, slice_bytes: int = SLICE_BYTES, is_word: np.ndarray = IS_WORD, accents: bool = True
+) -> Iterator[Slice]:
+    """Walk a string column; every row is in exactly one slice.
+
+    ``is_word`` tells the bytes that words are made of; without ``accents`` only ASCII letters are folded.
+    """
     data, offsets = _buffers(column)
     rows, first = len(offsets) - 1, 0
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
         last = min(rows, first + SLICE_ROWS, max(last, first + 1))
         raw = data[offsets[first] : offsets[last]]
-        yield _words(first, raw, offsets[first : last + 1] - offsets[first])
+        yield _words(first, raw, offsets[first : last + 1] - offsets[first], is_word, accents)
         first = last
 
 
-def _words(first: int, raw: np.ndarray, offsets: np.ndarray) -> Slice:
-    folded = _fold(raw)
-    word = IS_WORD[raw]
+def _words(first: int, raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, accents: bool) -> Slice:
+    folded = _fold(raw) if accents else _FOLD[raw]
+    word = is_word[raw]
     begins, stops = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     stops[:-1] &= ~word[1:]
@@ -153,3 +158,9 @@ def shingles(piece: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
     short = counts < width
     same = (left >= width) | (short[piece.row] & (left == counts[piece.row]))
     return piece.row[same], total[same]
+
+
+def text_hashes(column: pa.Array) -> np.ndarray:
+    """A hash of each whole text, bytes as written."""
+    data, offsets = _buffers(column)
+    return _hash_ranges(data, offsets[:-1], offsets[1:])
