@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geointake.llm.words import mix, slices, text_hashes
+from geointake.llm.words import Slice, mix, slices, text_hashes
 from geointake.session import new_work_dir
 from geointake.sources.tables import read_table
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
-CHUNK_BYTES = 4 << 20  # of text whose occurrences one row holds; a longer text has a row of its own
+CHUNK_BYTES = 16 << 20  # of text whose occurrences one row holds; a longer text has a row of its own
 MAX_WORDS = 3
 MIN_COUNT = 10
 ABSORBED_PERCENT = 50
@@ -32,7 +32,7 @@ TOP = 2000
 SCALE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
-RELATION = "chunk long, lang string, words array<string>, width int, groups binary, slots binary, phrases array<string>, counts array<long>"
+RELATION = "chunk long, lang string, words array<string>, width int, groups binary, slots binary"
 
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(SPACES))
@@ -58,43 +58,61 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages, texts = batch.column(0), batch.column(1)
         for lang in pc.unique(languages):
-            for piece in slices(texts.filter(pc.equal(languages, lang)), CHUNK_BYTES, _IN_WORD, accents=False):
-                if not len(piece.hashes):
-                    continue
-                distinct, first, which = np.unique(piece.hashes, return_index=True, return_inverse=True)
-                order = np.argsort(-np.bincount(which), kind="stable")  # frequent words get small numbers, which pack well
-                number = np.empty(len(order), np.int64)
-                number[order] = np.arange(len(order))
-                ended = np.cumsum(_ENDS_PIECE[piece.raw])[piece.starts] + piece.row
-                breaks = np.cumsum(np.diff(ended, prepend=ended[0]) > 0)
-                slots = np.full(len(which) + breaks[-1], -1)
-                slots[np.arange(len(which)) + breaks] = number[which]
-                words = pa.array([piece.data[a:b].tobytes() for a, b in zip(piece.starts[first[order]], piece.ends[first[order]])], pa.binary())
+            parts, size = [], 0
+            for piece in slices(texts.filter(pc.equal(languages, lang)), is_word=_IN_WORD, accents=False):
+                if parts and size + len(piece.data) > CHUNK_BYTES:
+                    chunk += 1
+                    yield _merged(chunk, lang.as_py(), parts)
+                    parts, size = [], 0
+                if len(piece.hashes):
+                    parts.append(_numbered(piece))
+                    size += len(piece.data)
+            if parts:
                 chunk += 1
-                yield _row(chunk, lang.as_py(), words.view(pa.string()), np.arange(len(distinct)).reshape(-1, 1), slots, [], [])
-
-
-def _row(chunk: int, lang: str, words, groups: np.ndarray, slots: np.ndarray, phrases, counts) -> pa.RecordBatch:
+                yield _merged(chunk, lang.as_py(), parts)
+
+
+def _numbered(piece: Slice) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The distinct words of a slice as hashes and as text, and their numbers by position; -1 before each piece."""
+    distinct, first, which = np.unique(piece.hashes, return_index=True, return_inverse=True)
+    ended = np.cumsum(_ENDS_PIECE[piece.raw])[piece.starts] + piece.row
+    breaks = np.cumsum(np.diff(ended, prepend=-1) > 0)
+    slots = np.full(len(which) + breaks[-1], -1)
+    slots[np.arange(len(which)) + breaks] = which
+    words = pa.array([piece.data[a:b].tobytes() for a, b in zip(piece.starts[first], piece.ends[first])], pa.binary())
+    return distinct, words.view(pa.string()), slots
+
+
+def _merged(chunk: int, lang: str, parts: list[tuple[np.ndarray, pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    hashes, words, slots = zip(*parts)
+    distinct, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    which = np.append(which, -1)  # for the number -1
+    starts = np.cumsum([0, *map(len, hashes)])
+    slots = np.concatenate([which[np.where(part < 0, -1, part + start)] for part, start in zip(slots, starts)])
+    order = np.argsort(-np.bincount(slots[slots >= 0], minlength=len(distinct)), kind="stable")  # small numbers for frequent words pack well
+    number = np.empty(len(order) + 1, np.int64)
+    number[order], number[-1] = np.arange(len(order)), -1
+    return _row(chunk, lang, pa.concat_arrays(words).take(pa.array(first[order])), np.arange(len(order)).reshape(-1, 1), number[slots])
+
+
+def _row(chunk: int, lang: str, words: pa.Array, groups: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+    steps = np.diff(groups.ravel(order="F"), prepend=0)  # groups come in order, so neighbours differ little
     columns = {
-        "chunk": pa.array([chunk]), "lang": pa.array([lang], pa.string()), "words": _one_list(words, pa.string()),
-        "width": pa.array([groups.shape[1]], pa.int32()), "groups": pa.array([_packed(groups)], pa.binary()),
-        "slots": pa.array([_packed(slots)], pa.binary()), "phrases": _one_list(phrases, pa.string()), "counts": _one_list(counts, pa.int64()),
+        "chunk": pa.array([chunk]), "lang": pa.array([lang], pa.string()),
+        "words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
+        "width": pa.array([groups.shape[1]], pa.int32()), "groups": pa.array([_packed(steps)], pa.binary()),
+        "slots": pa.array([_packed(slots)], pa.binary()),
     }
     return pa.record_batch(list(columns.values()), list(columns))
 
 
-def _one_list(values, kind: pa.DataType) -> pa.Array:
-    values = values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 class _Chunk:
     """The groups of ``width`` words of one row, as stored or merged from its shorter groups."""
 
     def __init__(self, batch, i: int, width: int):
         self.chunk, self.lang = batch["chunk"][i].as_py(), batch["lang"][i].as_py()
         self.words = batch["words"][i].values
-        groups = _unpacked(batch["groups"][i].as_py()).reshape(-1, batch["width"][i].as_py())
+        groups = np.cumsum(_unpacked(batch["groups"][i].as_py()), dtype=np.int64).reshape(batch["width"][i].as_py(), -1).T
         slots = _unpacked(batch["slots"][i].as_py())
         if groups.shape[1] < width:
             left, right = slots[:-1], slots[1:]
@@ -116,15 +134,18 @@ class _Chunk:
         return total.view(np.int64)
 
     def only(self, keys: np.ndarray) -> pa.RecordBatch:
-        """The row without the groups that aren't among the keys; with the phrases of those that are."""
+        """The row without the groups that aren't among the keys."""
         kept = np.isin(self.keys(), keys)
-        number = np.where(kept, np.cumsum(kept) - 1, -1)
-        slots = np.where(self.slots >= 0, number[self.slots], -1) if len(number) else self.slots
-        groups, counts = self.groups[kept], self.counts[kept]
-        used, codes = np.unique(groups, return_inverse=True)
-        words, codes = self.words.take(pa.array(used)), codes.reshape(groups.shape)
-        phrases = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in codes.T), " ")
-        return _row(self.chunk, self.lang, words, codes, slots, phrases, counts)
+        number = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1)
+        used, codes = np.unique(self.groups[kept], return_inverse=True)
+        codes = codes.reshape(-1, self.groups.shape[1])
+        return _row(self.chunk, self.lang, self.words.take(pa.array(used)), codes, number[self.slots])
+
+    def phrases(self) -> pa.RecordBatch:
+        """The text of each group and its occurrences here."""
+        texts = pc.binary_join_element_wise(*(self.words.take(pa.array(column)) for column in self.groups.T), " ")
+        langs = pa.array([self.lang] * len(texts), pa.string())
+        return pa.record_batch([langs, texts, pa.array(self.counts, pa.int64())], ["lang", "phrase", "n"])
 
 
 def _frequent_only(relation: DataFrame, width: int, min_count: int) -> DataFrame:
@@ -142,13 +163,24 @@ def _frequent_only(relation: DataFrame, width: int, min_count: int) -> DataFrame
 
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = [_Chunk(left, i, width).only(right["key"].to_numpy()) for i in range(left.num_rows if right.num_rows else 0)]
-        return pa.Table.from_batches(rows, rows[0].schema if rows else _row(0, "", [], np.zeros((0, 1)), np.zeros(0), [], []).schema)
+        return pa.Table.from_batches(rows, rows[0].schema if rows else _row(0, "", pa.array([], pa.string()), np.zeros((0, 1)), np.zeros(0)).schema)
 
     counted = relation.mapInArrow(keys, "chunk long, key long, n long").withColumn("all", F.sum("n").over(Window.partitionBy("key")))
     frequent = counted.where(F.col("all") >= min_count).select("chunk", "key")
     return relation.groupBy("chunk").cogroup(frequent.groupBy("chunk")).applyInArrow(keep, RELATION)
 
 
+def _texts(relation: DataFrame, width: int) -> DataFrame:
+    """(lang, phrase, n) of every group of ``width`` words, for each chunk."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield _Chunk(batch, i, width).phrases()
+
+    return relation.mapInArrow(texts, "lang string, phrase string, n long")
+
+
 def phrase_counts(
     documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT
 ) -> tuple[DataFrame, DataFrame]:
@@ -163,10 +195,10 @@ def phrase_counts(
     relation = spark.read.parquet(f"{path}/occurrences")
     counted = []
     for width in range(1, max_words + 1):
-        _frequent_only(relation, width, min_count).write.parquet(f"{path}/frequent-{width}")
-        relation = spark.read.parquet(f"{path}/frequent-{width}")
-        found = relation.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("g"))
-        counted.append(found.groupBy("lang", F.col("g.phrases").alias("phrase")).agg(F.sum("g.counts").alias("f"))
+        if width < max_words:
+            _frequent_only(relation, width, min_count).write.parquet(f"{path}/frequent-{width}")
+            relation = spark.read.parquet(f"{path}/frequent-{width}")
+        counted.append(_texts(relation, width).groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
                        .where(F.col("f") >= min_count).withColumn("size", F.lit(width)))
     reduce(DataFrame.unionByName, counted).write.parquet(f"{path}/counts")
 
