@@ -39,7 +39,7 @@ def _matrix(row) -> np.ndarray:
     return np.frombuffer(row.vectors, np.int64).reshape(len(row.ids), -1)
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact inner products of all rows; in floating point where its 53 bits suffice."""
     largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * max(left.shape[1], 1)
     if largest < 2**53:
@@ -63,7 +63,7 @@ def _pack(vectors: DataFrame, k: int, probes: list | None) -> DataFrame:
         if probes is None:
             return []
         others, probe = by_size.get(matrix.shape[1], (np.zeros(0, np.int64), np.zeros((0, matrix.shape[1]), np.int64)))
-        scores = _products(matrix, probe).astype(float)
+        scores = inner_products(matrix, probe).astype(float)
         scores[ids[:, None] == others[None, :]] = -np.inf
         return (np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)).tolist()
 
@@ -90,14 +90,14 @@ def _candidates(query: np.ndarray, floor: np.ndarray, block: np.ndarray) -> tupl
     if len(query) and np.median(needed) > STEEP:
         strong = np.argsort(-(query.astype(float) ** 2).sum(0))[: max(1, query.shape[1] // 4)]
         weak = np.setdiff1d(np.arange(query.shape[1]), strong)
-        bound = _products(query[:, strong], block[:, strong]) + np.outer(_lengths(query[:, weak]), _lengths(block[:, weak]))
+        bound = inner_products(query[:, strong], block[:, strong]) + np.outer(_lengths(query[:, weak]), _lengths(block[:, weak]))
         q, c = np.nonzero(bound >= floor[:, None] - 1)
         if len(q) < 0.05 * bound.size:
             score = np.concatenate([np.zeros(0, np.int64), *(
                 np.einsum("ij,ij->i", query[q[i : i + 65536]], block[c[i : i + 65536]]) for i in range(0, len(q), 65536))])
             reached = score >= floor[q]
             return q[reached], c[reached], score[reached]
-    scores = _products(query, block)
+    scores = inner_products(query, block)
     q, c = np.nonzero(scores >= floor[:, None])
     return q, c, scores[q, c]
 
