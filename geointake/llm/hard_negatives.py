@@ -81,16 +81,17 @@ def _windows(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -(-FROM_PERCENT * scores // 100), TO_PERCENT * scores // 100
 
 
-def _best_in_windows(products: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each window of each row: (row, window, column) of the k largest products inside, earlier columns first among equals."""
+def _best_in_windows(products: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(row, window, place, column) of the k largest products in each window of each row, earlier columns first among equals."""
     order = np.argsort(-products, axis=1, kind="stable")
     ranked = np.take_along_axis(products, order, axis=1)
-    for j in range(low.shape[1]):
-        start = (products > high[:, j, None]).sum(1)
-        for i in range(k):
-            at = np.flatnonzero(start + i < products.shape[1])
-            at = at[ranked[at, start[at] + i] >= low[at, j]]
-            yield at, np.full(len(at), j), order[at, start[at] + i]
+    start = np.stack([(products > high[:, j, None]).sum(1) for j in range(low.shape[1])], 1)
+    rank = start[:, :, None] + np.arange(k)
+    row, window, place = np.nonzero(rank < products.shape[1])
+    at = rank[row, window, place]
+    fits = ranked[row, at] >= low[row, window]
+    row, window, place, at = row[fits], window[fits], place[fits], at[fits]
+    return row, window, place, order[row, at]
 
 
 def _pack(rows: DataFrame, probes: list | None = None, k: int = 0) -> DataFrame:
@@ -106,9 +107,9 @@ def _pack(rows: DataFrame, probes: list | None = None, k: int = 0) -> DataFrame:
         labels, vectors = known.get(matrix.shape[1], (np.zeros(0), np.zeros((0, matrix.shape[1]), np.int64)))
         products = inner_products(matrix, vectors[labels != label])
         if products.shape[1] >= k:
-            for i, (row, window, column) in enumerate(_best_in_windows(products, low, high, k)):
-                if i % k == k - 1:
-                    low[row, window] = np.maximum(low[row, window], products[row, column])
+            row, window, place, column = _best_in_windows(products, low, high, k)
+            last = place == k - 1
+            low[row[last], window[last]] = products[row[last], column[last]]
         return low
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +131,7 @@ def _pack(rows: DataFrame, probes: list | None = None, k: int = 0) -> DataFrame:
                         # Anchors with fewer positives get windows that nothing fits.
                         scores = np.array([[*s, *[-100] * (width - len(s))] for s in part["scores"]], np.int64)
                         low = floors(label, matrix, scores)
-                        row |= {"positives": [list(p) for p in part["positives"]], "scores": scores.tolist(), "floors": low.tolist(),
+                        row |= {"positives": [[*p, *[0] * (width - len(p))] for p in part["positives"]], "scores": scores.tolist(), "floors": low.tolist(),
                                 "lowest": low.min(), "highest": _windows(scores)[1].max()}
                     yield pd.DataFrame([row])
 
@@ -176,9 +177,10 @@ def _find_negatives(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataF
                 maybe = ((most >= low.min(1)[:, None]) & (least <= high.max(1)[:, None])).any(0)
                 ids, right, vectors = ids[maybe], right[:, maybe], vectors[maybe]
             products = inner_products(anchors, vectors)
-            for a, j, c in _best_in_windows(products, low, high, k):
-                positive = [row.a_positives[x][y] for x, y in zip(a, j)]
-                yield pd.DataFrame({"anchor_id": a_ids[a], "positive_id": np.array(positive, np.int64), "negative_id": ids[c],
+            a, j, _, c = _best_in_windows(products, low, high, k)
+            if len(a):
+                positives = np.array(list(row.a_positives), np.int64)
+                yield pd.DataFrame({"anchor_id": a_ids[a], "positive_id": positives[a, j], "negative_id": ids[c],
                                     "positive_score": scores[a, j], "negative_score": products[a, c]})
 
 
