@@ -26,7 +26,7 @@ CELL_TASKS = 8
 STEPS = 32  # chances are rounded to this fraction, so documents fall into a bounded number of cells
 TOLERANCE = 0.001
 MAX_ROUNDS = 60
-MAX_RATE = 4.0  # no text is worth reading more often
+MAX_RATE = 4.0  # how often a text may be read, where the caller sets no other bound
 FAINT = 0.1  # chances below this are noise of the regression
 
 # Shares of the words in the training mix, by language; "rough" is text labelled as poor.
@@ -40,7 +40,9 @@ class Mixer:
 
     domains: list[str]
     model: KernelRidge | None
+    max_rate: float = MAX_RATE
     gradients: list[np.ndarray] = field(default_factory=list)
+    reached: dict[str, float] = field(default_factory=dict)  # expected share of each domain in the mix
 
     def cells(self, statistics: np.ndarray) -> np.ndarray:
         """Chances for the domains in whole STEPS."""
@@ -49,20 +51,20 @@ class Mixer:
         return np.round(chances / np.maximum(chances.sum(1, keepdims=True), 1e-9) * STEPS).astype(np.int32)
 
     def rates(self, cells: np.ndarray) -> np.ndarray:
-        """Replay the gradient steps; each is projected back to rates from 0 to MAX_RATE."""
+        """Replay the gradient steps; each is projected back to rates from 0 to ``max_rate``."""
         chances = cells / np.maximum(cells.sum(1, keepdims=True), 1)
         rate = np.ones(len(cells))
         for gradient in self.gradients:
-            rate = np.clip(rate - chances @ gradient, 0, MAX_RATE)
+            rate = np.clip(rate - chances @ gradient, 0, self.max_rate)
         return rate
 
 
-def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], epochs: float = 1.0) -> Mixer:
+def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], epochs: float = 1.0, max_rate: float = MAX_RATE) -> Mixer:
     """Learn domains from ``labelled`` (doc_id, domain) and the steps that lead to ``targets``.
 
     Targets of domains without labelled documents are spread over the others.  Without any
     labels or words every rate is 1.  Targets out of reach are approached as far as rates up to
-    MAX_RATE allow.  Each round sums over cells of documents with equal
+    ``max_rate`` allow; ``reached`` of the result tells how far.  A target of 0 leaves a domain out.  Each round sums over cells of documents with equal
     chances, in Spark; their number is set by STEPS and the domains, not by the corpus.
     """
     spark = documents.sparkSession
@@ -73,9 +75,9 @@ def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
         labelled.where(F.col("domain").isin(*targets)).groupBy("doc_id").agg(F.min("domain").alias("domain")), "doc_id")
     domains = sorted(r["domain"] for r in known.select("domain").distinct().collect())  # at most one for each target
     if not domains:
-        return Mixer([], None)
+        return Mixer([], None, max_rate)
     one_hot = F.array(*[(F.col("domain") == d).cast("double") for d in domains])
-    mixer = Mixer(domains, fit_kernel_ridge(known.select(F.col("statistics").alias("x"), one_hot.alias("targets"))))
+    mixer = Mixer(domains, fit_kernel_ridge(known.select(F.col("statistics").alias("x"), one_hot.alias("targets"))), max_rate)
 
     def to_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -97,10 +99,11 @@ def fit_mix(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
                     (words * mixer.rates(cell)) @ chance, ((chance * words[:, None]).T @ chance).ravel()]})
 
     before = np.inf
-    for _ in range(MAX_ROUNDS if wanted.all() else 0):
+    for _ in range(MAX_ROUNDS if wanted.any() else 0):
         # A few numbers from each of CELL_TASKS tasks.
         value = cells.mapInPandas(sums, "at int, value double").toPandas().groupby("at")["value"].sum().to_numpy()
         off, gram = value[: len(domains)] - wanted, value[len(domains) :].reshape(len(domains), -1)
+        mixer.reached = dict(zip(domains, (off + wanted) / max((off + wanted).sum(), 1e-9)))
         worst = np.abs(off).max() / wanted.sum()
         if worst <= TOLERANCE or worst > 0.99 * before:  # reached, or as near as the bounds allow
             break

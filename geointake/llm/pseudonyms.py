@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import hmac
 import re
+import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,13 +36,24 @@ PATTERN = re.compile(
     r"|(?P<slash>(?<![\w/])[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?![\w/]))"
     r"|(?P<dotted>(?<![\w.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\w|\.\d))"
     r"|(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w))"
+    r"|(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))"
+    # A phone number shows itself by a plus, an area code in brackets or a word before it.
+    r"|(?P<phone>(?<!\w)\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,12}){1,5}(?!\w)|(?<![\w.])\(\d{2,5}\) ?\d{3,4}(?:[ .-]\d{3,4})?(?![\w-])"
+    r"|(?:(?<=[Tt]el\. )|(?<=[Tt]el: )|(?<=[Pp]hone )|(?<=[Pp]hone: ))\d{2,5}(?:[ ./-]\d{2,8}){1,4}(?!\w))"
 )
 # Its check digits tell an account number from other text, and where it ends.
 IBAN = re.compile(r"(?<!\w)(?![0-9A-F]{24})[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)")
-# Every pattern needs an at sign or two digits in reach of each other.
-CANDIDATE = r"@|[0-9][0-9a-fA-F. ()/-]{0,3}[0-9]"
+# Every pattern needs an at sign, two digits in reach of each other or a long hexadecimal word.
+CANDIDATE = r"@|[0-9][0-9a-fA-F. ()/-]{0,3}[0-9]|[0-9a-fA-F]{24}"
+LEAST_PHONE = 7  # digits
+
+
+@lru_cache(1 << 12)
+def alphabet(letter: str) -> str:
+    """The letters that may stand for one outside ASCII: its neighbours of the same case in the script's table."""
+    first = ord(letter) & ~31
+    kind = unicodedata.category(letter)
+    return "".join(chr(i) for i in range(first, first + 32) if unicodedata.category(chr(i)) == kind)
 
 
 class Permutation:
@@ -114,7 +126,7 @@ class Pseudonyms:
 
     def _refill(self, kind: str, text: str, classes: tuple[str, ...]) -> str:
         """Permute all characters of the given classes together, each within its class."""
-        sizes = [next((c for c in classes if x in c), x) for x in text]
+        sizes = [next((c for c in classes if x in c), x if x.isascii() or not x.isalpha() else alphabet(x)) for x in text]
         number, n = 0, 1
         for x, c in zip(text, sizes):
             number, n = number * len(c) + c.index(x), n * len(c)
@@ -179,8 +191,8 @@ class Pseudonyms:
         if kind == "card" and luhn_digit(digits[:-1]) == digits[-1]:
             body = self._number("card", digits[:-1])
             digits = body + luhn_digit(body)
-        elif kind == "card":
-            digits = self._unchecked(digits)
+        elif kind == "card" or len(digits) < LEAST_PHONE:
+            return text
         else:  # a phone number keeps its country code
             country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)
             code = re.sub(r"\D", "", country[0]) if country else ""
@@ -188,13 +200,6 @@ class Pseudonyms:
         refill = iter(digits)
         return re.sub(r"\d", lambda _: next(refill), text)
 
-    def _unchecked(self, digits: str) -> str:
-        """A long number with a wrong check digit keeps a wrong one, so it can't meet a card's pseudonym."""
-        wrong = (int(digits[-1]) - int(luhn_digit(digits[:-1]))) % 10 - 1
-        body, wrong = divmod(self._permute("account", int(digits[:-1]) * 9 + wrong, 9 * 10 ** (len(digits) - 1)), 9)
-        body = str(body).zfill(len(digits) - 1)
-        return body + str((int(luhn_digit(body)) + wrong + 1) % 10)
-
     def __call__(self, text: str) -> str:
         out, at = [], 0
         for found in IBAN.finditer(text):
@@ -216,8 +221,9 @@ def pseudonymize(documents: DataFrame, key: bytes, text: str = "text", back: boo
     """``documents`` with personal data in ``text`` replaced; rows, order of columns and all else stay.
 
     Found are e-mail addresses (the part before the at sign changes), IPv4 addresses,
-    dates from 1900 to 2099 (2024-02-29, also before a time, 29/02/2024, 02/29/2024 and 29.02.2024), IBANs, US social security numbers, card and account numbers of 13 to
-    19 digits, phone numbers and hexadecimal secrets of 24 digits and more.  Impossible dates and
+    dates from 1900 to 2099 (2024-02-29, also before a time, 29/02/2024, 02/29/2024 and 29.02.2024), IBANs, US social security numbers, card numbers of 13 to
+    19 digits, phone numbers and hexadecimal secrets of 24 digits and more.  Impossible dates, long numbers with a wrong
+    check digit, groups of digits without the sign of a phone number and
     texts without such data stay as they are, nulls stay null.  ``n_chars`` stays right but for
     IP addresses and one-digit days, whose pseudonyms may be longer; it is updated if the table has it.
     """

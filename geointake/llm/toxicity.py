@@ -102,7 +102,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0).  The score is the chance of label 1,
     from the whole text alone.  A null or empty text scores as one without any telling
-    word; without labels every score is 0.5.
+    word; without labels nothing can be told and every score is 0.
     """
     model = fit_toxicity(documents, labels)
     features, weights = model["feature"].to_numpy(np.int64), model["weight"].to_numpy(np.float32)
@@ -118,7 +118,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 keys = keys[keys & np.uint64(BIAS) != BIAS]
                 total[piece.first : piece.first + piece.rows] += np.bincount(
                     (keys >> np.uint64(BITS)).astype(np.int64), table[keys & np.uint64(BIAS)], minlength=piece.rows)
-            yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["doc_id", "score"])
+            chance = 1 / (1 + np.exp(-np.clip(total, -30, 30))) if len(features) else np.zeros(batch.num_rows)
+            yield pa.record_batch([batch.column(0), pa.array(chance)], ["doc_id", "score"])
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -44,6 +44,22 @@ def test_mix_reaches_its_targets(spark):
     assert rated.where(F.abs(F.col("copies") - F.col("rate")) >= 1).count() == 0
 
 
+def test_targets_of_nothing_and_out_of_reach(spark):
+    rows = [(i, "aaa bb ab " * 20 if i % 5 else "xyz yy zx " * 20, "high" if i % 5 == 0 else "low") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    none = mixing.fit_mix(docs, docs, {"low": 0.0, "high": 1.0}, epochs=0.2)
+    rates = {r.domain: r.rate for r in mixing.with_rates(docs, none).groupBy("domain").agg(F.avg("rate").alias("rate")).collect()}
+    assert rates["low"] < 0.05 and abs(rates["high"] - 1) < 0.05
+    far = mixing.fit_mix(docs, docs, {"low": 0.5, "high": 0.5}, max_rate=1.5)
+    assert far.reached["high"] < 0.45 and abs(sum(far.reached.values()) - 1) < 1e-9
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    scored = toxicity.score_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")).collect()
+    assert [(r.score, r.predicted) for r in scored] == [(0.0, 0)] * 2
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, domain string")

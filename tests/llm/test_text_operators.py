@@ -1,15 +1,17 @@
 """Pseudonyms, benchmark passages and page text, on rows made up for the test."""
 
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from geointake.llm import decontamination, main_text, pseudonyms
 
 # None of these numbers, addresses or secrets belongs to anyone: they are made up for the test.
 PERSONAL = (
-    "mail Ab.34@mail7.example.com ip 97.51.17.173 card 4111 1111 1111 1111 account 9807915762804490 "
+    "mail Ab.34@mail7.example.com ip 97.51.17.173 card 4111 1111 1111 1111 account 4539578763621486 "
     'phone +1 (017) 555-7713, number 123-45-6789 on 2024-02-29 or 31/12/1999 token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'
 )
 
@@ -50,6 +52,25 @@ def test_dates_and_accounts_keep_their_format(old, form):
         assert pseudonyms.iban_digits(plain[:2], plain[4:]) == plain[2:4]
 
 
+@pytest.mark.parametrize("text", [
+    "12.345.678", "100 200 300", "1990-1995-2000", "4111 1111 1111 1112", "9807915762804491", "+12 34", "(12) 345", "555 1234 5678",
+])
+def test_other_numbers_stay(text):
+    assert pseudonyms.Pseudonyms(b"key")(f"see {text} there") == f"see {text} there"
+
+
+# Addresses, numbers and a secret made up for the test.
+@pytest.mark.parametrize("text", [
+    "жанна@example.com", "Ἑλένη.7@example.com", "+49-30-1234567", "+4930123456", "Phone: 555-123-4567", "(030) 123-4567",
+    "a1bcdefabcdefabcdefabcdefabcde2f",
+])
+def test_what_no_digits_show_is_found(spark, text):
+    docs = spark.createDataFrame([(f"see {text} there",)], "text string")
+    new = pseudonyms.pseudonymize(docs, b"key")
+    assert text not in new.first().text and len(new.first().text) == len(text) + 10
+    assert pseudonyms.pseudonymize(new, b"key", back=True).first().text == f"see {text} there"
+
+
 def test_words_around_account_numbers_hide_nothing():
     # A public example of an account number, and a made-up text around a test card.
     new = pseudonyms.Pseudonyms(b"key")("BE68 5390 0754 7034 BANK, ID12 4111 1111 1111 1111")
@@ -102,6 +123,38 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert kept == {i for i, _ in rows} - {i for i, _ in expected}
 
 
+def test_items_of_every_length(spark):
+    random = np.random.default_rng(3)
+    items = [[f"i{n}w{random.integers(0, 9)}" for _ in range(n)] for n in range(1, 16)]
+    rows = []
+    for i in range(1200):
+        passage = list(items[i % 15])
+        for at in random.permutation(len(passage))[: i // 15 % 4]:
+            passage[at] = "other"
+        rows.append((i, " ".join(["before"] * int(random.integers(0, 3)) + passage + ["after"] * int(random.integers(0, 14)))))
+
+    def fits(text, item):
+        width = min(len(item), 13)
+        needed = width if len(item) < 8 else 0.8 * width
+        return any(
+            sum(a == b for a, b in zip(text[i : i + width], item[j : j + width])) >= needed
+            for i in range(len(text) - width + 1) for j in range(len(item) - width + 1))
+
+    expected = {(i, len(item)) for i, t in rows for item in items if fits(t.split(), item)}
+    found = decontamination.find_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(len(t), " ".join(t)) for t in items], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 400
+
+
+def test_repeated_words_take_little_work():
+    seeds = decontamination.index_items([7], ["same " * 1000])
+    piece = next(decontamination.slices(pa.array(["same " * 100_000])))
+    started = time.monotonic()
+    assert decontamination.passages(piece, seeds) == [(0, 0, 13, 0)]
+    assert time.monotonic() - started < 5
+
+
 def test_blocks_of_the_benchmark_find_the_same(spark, sf001):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     whole = next(decontamination.benchmark_blocks(items))
@@ -112,7 +165,7 @@ def test_blocks_of_the_benchmark_find_the_same(spark, sf001):
 def test_odd_benchmarks(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "short text"), (4, "a b c d e f g h " * 3)], "doc_id long, text string")
     items = spark.createDataFrame([(1, None), (2, ""), (3, "short"), (4, "a b c d e f g h"), (4, "a b c d e f g h")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, items).collect()} == {(4, 4)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, items).collect()} == {(3, 3), (4, 4)}
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 4
     assert decontamination.drop_contaminated(docs.limit(0), items).count() == 0
