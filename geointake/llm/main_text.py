@@ -29,16 +29,16 @@ NAMED_IMPORTANCE = 0.5  # of elements named as frame, as a share of what their c
 # A comment, an element whose content is never text, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b[^>]*+(?<=/)>"
-    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*+>",
     re.I | re.S,
 )
-NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 # Elements that run within a line of text.
 INLINE = frozenset(
@@ -60,13 +60,19 @@ FRAME_NAMES = frozenset(
     " breadcrumb breadcrumbs masthead footer comment comments disqus reply replies respond share sharing social related"
     " recommended pagination pager widget widgets toolbar search form".split()
 )
+# Words that say nothing beside one of these, as in "share-buttons".
+NEUTRAL_NAMES = frozenset("area bar block box button buttons container form icons inner link links list outer panel section top bottom wrap wrapper".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
 
 
+WITHIN_ARTICLE = frozenset("article held part doubt".split())
+
+
 class Block(NamedTuple):
     path: str
     # By the elements around it: frame, article, plain, named (a class or id sounds like frame),
-    # held (an article within such an element) or part (such an element within an article).
+    # held (an article within such an element), part (such an element within an article) or
+    # doubt (within an article, one word among others of a class or id sounds like frame).
     kind: str
     text: str
     link_chars: int
@@ -74,22 +80,26 @@ class Block(NamedTuple):
 
 def _kind(tag: str, attributes: str, around: str) -> tuple[str, str]:
     """(name within the path, kind) of an element."""
-    names, label, role = set(), tag, False
-    for key, *values in NAMED.findall(attributes) if attributes else ():
-        value = next(filter(None, values), "")
-        if key.lower() == "role":
-            role = value.lower() in FRAME_ROLES
-        else:
-            names |= {x.lower() for x in NAME_PART.findall(value)}
+    label, role, hidden, hints, surely = tag, False, False, False, False
+    for key, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        key, value = key.lower(), next(filter(None, values), "")
+        role |= key == "role" and value.lower() in FRAME_ROLES
+        hidden |= key == "hidden" or (key == "aria-hidden" and value.lower() == "true") or (key == "style" and bool(NOT_SHOWN.search(value)))
+        if key in ("class", "id"):
             label += f".{re.sub(r'[0-9]+', '', value)}"
-    inside = around in ("article", "held", "part")
-    frame = tag in FRAME_TAGS or role or HIDDEN.search(attributes) or (tag == "header" and not inside)
+            for name in value.split():
+                words = {x.lower() for x in NAME_PART.findall(name)}
+                sounds = words & FRAME_NAMES or (around not in WITHIN_ARTICLE and "header" in words)
+                hints |= bool(sounds)
+                surely |= bool(sounds) and words <= FRAME_NAMES | NEUTRAL_NAMES | {"header"}
+    inside = around in WITHIN_ARTICLE
+    frame = tag in FRAME_TAGS or role or hidden or (tag == "header" and not inside)
     if around == "frame" or (frame and tag not in ("html", "body", "main")):
         return label, "frame"
     if tag in ARTICLE_TAGS:
         return label, {"plain": "article", "named": "held"}.get(around, around)
-    if tag not in ("html", "body") and (names & FRAME_NAMES or ("header" in names and not inside)):
-        return label, "part" if inside else "named"
+    if hints and tag not in ("html", "body"):
+        return label, "named" if not inside else "part" if surely or around == "part" else "doubt"
     return label, around
 
 
@@ -102,7 +112,7 @@ def kept_kinds(found: list[Block]) -> set[str]:
     size = Counter()
     for block in found:
         size[block.kind] += len(block.text)
-    kinds = {"article"} if size["article"] else {"held"}
+    kinds = {"article", "doubt"} if size["article"] else {"held", "doubt"}
     if size["part"] > sum(size[k] for k in kinds):
         kinds |= {"held", "part"}
     marked = sum(size[k] for k in kinds)
@@ -130,7 +140,7 @@ def blocks(page: str) -> Iterator[Block]:
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag == "span" and found["attributes"] and _kind(tag, found["attributes"], stack[-1][2])[1] in ("frame", "named", "part")):
+        if tag in INLINE and not (tag == "span" and found["attributes"] and _kind(tag, found["attributes"], stack[-1][2])[1] in ("frame", "named", "part", "doubt")):
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":
@@ -180,7 +190,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, kind, importance) of every node of every site's tree.
 
     ``pages`` has ``host`` and ``html``.  Importance is 0 for frame elements and 1
-    within an article.  Elsewhere it is the entropy of the node's contents over the site's
+    within an article.  Elsewhere, and in parts of an article whose names leave doubt, it is the entropy of the node's contents over the site's
     different pages, 1 if no content repeats, times the share of text that isn't links, and
     lower for elements named as frame.
     """
@@ -195,7 +205,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     plain = entropy * (1 - F.col("links"))
     return tree.select(
         "host", "path", "kind",
-        F.when(F.col("kind") == "frame", 0.0).when(F.col("kind") == "plain", plain)
+        F.when(F.col("kind") == "frame", 0.0).when(F.col("kind").isin("plain", "doubt"), plain)
         .when(F.col("kind") == "named", plain * NAMED_IMPORTANCE).otherwise(1.0).alias("importance"))
 
 
@@ -211,7 +221,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     kept = [c for c in pages.columns if c.lower() not in ("text", "n_chars")]
     rows = pages.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(page).alias("html"), lower_ascii(url_part(F.col(url), 1)).alias("host"))
-    style_tree(rows.select("host", "html")).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(
+    # Frame elements are never kept, so only the tree's own decisions travel to the pages.
+    style_tree(rows.select("host", "html")).where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("kind") != "frame")).groupBy("host").agg(
         F.collect_set(F.concat("kind", F.lit(" "), "path")).alias("cut")).write.parquet(path)
 
     @F.udf("string", useArrow=True)

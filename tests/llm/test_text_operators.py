@@ -208,7 +208,32 @@ def test_pages_without_article_keep_their_text_on_sites_with_articles(spark):
     "<article class='post has-comments'>Long story<div class='share'>tweet</div></article>",
     "<main><div class='has-sidebar'><article>Long story</article></div></main>",
     "<article><svg class='icon'/>Long story</article><svg><text>no</text></svg>",
+    "<article data-title='The hidden cost'>Long story</article>",
+    "<article class='post hidden md:block'>Long story</article>",
+    "<title-bar>Menu</title-bar><article>Long story</article><style-guide>x</style-guide>",
+    "<article><div id='social-history'>Long story</div></article>",
+    "<article><section class='notice-board'>Long story</section><div class='share-buttons'>tweet</div></article>",
+    "<article>Long story<p hidden>no</p><p style='display: none'>no</p><p aria-hidden=true>no</p></article>",
 ])
 def test_names_and_icons_never_cut_the_article(body):
     found = list(main_text.blocks(page(body)))
     assert [b.text for b in found if b.kind in main_text.kept_kinds(found)] == ["Long story"]
+
+
+def test_a_site_without_article_tags(spark):
+    """The tree alone tells the story from menus, notices, teasers and boxes that stand on every page."""
+    body = (
+        "<div class='xa'><ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul></div><div class='xb'>All rights reserved by the site</div>"
+        "<div class='xc'><h1>Title {0}</h1><p>Story {0} begins with <a href='#'>a link</a> and goes on.</p><p>Then {0} ends.</p></div>"
+        "<div class='xd'><a href='/{0}'>Read number {0} next</a></div><div class='notice'>We use cookies</div>"
+    )
+    rows = [(i, f"https://site{i % 2}.example/{i}", page(body.format(i))) for i in range(40)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Title {i}\nStory {i} begins with a link and goes on.\nThen {i} ends." for i in range(40)}
+
+
+def test_the_tree_judges_doubtful_parts_of_an_article(spark):
+    body = "<article>Story {0}<div class='widget-note'>Support our work</div><div class='search-party'>Party {0} set out</div></article>"
+    pages = spark.createDataFrame([(i, "http://a.example/", page(body.format(i))) for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {i: f"Story {i}\nParty {i} set out" for i in range(12)}
