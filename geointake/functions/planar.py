@@ -56,8 +56,8 @@ class Shape:
         parts = np.asarray(parts if parts is not None else [], dtype=int)
         ring_starts = np.concatenate([[0], np.cumsum(rings)])[:-1] if len(rings) else np.array([], int)
         ring_part = np.repeat(np.arange(len(parts)), parts) if len(parts) else np.array([], int)
-        x0, y0, x1, y1, owner = [], [], [], [], []
-        for start, size, part in zip(ring_starts, rings, ring_part):
+        x0, y0, x1, y1, owner, of_ring = [], [], [], [], [], []
+        for ring, (start, size, part) in enumerate(zip(ring_starts, rings, ring_part)):
             if size < 2:
                 continue
             rx = self.xs[start:start + size]
@@ -69,13 +69,27 @@ class Shape:
             x0.append(rx[:-1][keep]); y0.append(ry[:-1][keep])
             x1.append(rx[1:][keep]); y1.append(ry[1:][keep])
             owner.append(np.full(int(keep.sum()), part))
+            of_ring.append(np.full(int(keep.sum()), ring))
         firsts = ring_starts[rings > 0] if len(rings) else np.array([], int)
         self.ring_x, self.ring_y = self.xs[firsts], self.ys[firsts]
         cat = lambda a: np.concatenate(a) if a else np.array([], dtype=float)
         self.x0, self.y0, self.x1, self.y1 = cat(x0), cat(y0), cat(x1), cat(y1)
         self.edge_part = np.concatenate(owner).astype(int) if owner else np.array([], int)
+        self.edge_ring = np.concatenate(of_ring).astype(int) if of_ring else np.array([], int)
         self.n_parts = len(parts)
 
+    @classmethod
+    def of_edges(cls, x0, y0, x1, y1, part, ring) -> "Shape":
+        """Some edges of a shape: enough for all tests within a height that these edges cover."""
+        shape = cls([], [], [], [])
+        shape.x0, shape.y0, shape.x1, shape.y1 = (np.asarray(v, dtype=float) for v in (x0, y0, x1, y1))
+        shape.xs, shape.ys = shape.x0, shape.y0
+        shape.edge_part, shape.edge_ring = np.asarray(part, dtype=int), np.asarray(ring, dtype=int)
+        shape.n_parts = int(shape.edge_part.max(initial=-1)) + 1
+        first = np.unique(shape.edge_ring, return_index=True)[1]
+        shape.ring_x, shape.ring_y = shape.x0[first], shape.y0[first]
+        return shape
+
     @property
     def empty(self) -> bool:
         return self.xs.size == 0

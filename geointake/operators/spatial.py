@@ -6,9 +6,7 @@ equi-joined on the cell, candidate pairs whose boxes fit are kept with
 native expressions, and only those survivors cross into Python, where the
 exact planar predicate runs in NumPy (``geointake.functions.planar``).
 
-For containment the contained side takes the single cell of its box's
-lower-left corner: if A lies within B, that corner lies in B's box, so
-every match is found once and no pair repeats.
+Containment has its own way, without whole polygons: ``geointake.operators.containment``.
 """
 
 from __future__ import annotations
@@ -96,27 +94,6 @@ def _pair_udf(test, return_type=T.BooleanType()):
     return run
 
 
-@F.pandas_udf(T.BooleanType())
-def within_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
-               kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
-    """Containment of shape a in shape b, decided per outer feature in vectorized groups."""
-    out = pd.Series([None] * len(ka), dtype="object")
-    for key, idx in pd.Series(range(len(kb))).groupby(kb.values).groups.items():
-        rows = list(idx)
-        first = rows[0]
-        b = _shape(bx.iloc[first], by.iloc[first], br.iloc[first], bp.iloc[first])
-        if b is None:
-            continue
-        decided = planar.within_many(b, [ax.iloc[r] for r in rows], [ay.iloc[r] for r in rows],
-                                     [ar.iloc[r] for r in rows], [ap.iloc[r] for r in rows])
-        for r, verdict in zip(rows, decided):
-            if verdict is None:
-                a = _shape(ax.iloc[r], ay.iloc[r], ar.iloc[r], ap.iloc[r])
-                verdict = None if a is None else planar.within(a, b)
-            out.iloc[r] = verdict
-    return out
-
-
 @F.pandas_udf(T.BooleanType())
 def intersects_udf(ka: pd.Series, ax: pd.Series, ay: pd.Series, ar: pd.Series, ap: pd.Series,
                    kb: pd.Series, bx: pd.Series, by: pd.Series, br: pd.Series, bp: pd.Series) -> pd.Series:
@@ -224,47 +201,26 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
 
 
 def candidate_pairs(
-    inner: DataFrame,
-    outer: DataFrame,
-    inner_key: str,
-    outer_key: str,
-    cell_size: float = DEFAULT_CELL,
-    nested: bool = True,
+    inner: DataFrame, outer: DataFrame, inner_key: str, outer_key: str, cell_size: float = DEFAULT_CELL
 ) -> DataFrame:
-    """Pairs (inner_key, outer_key) whose boxes nest (or meet when not ``nested``).
+    """Pairs (inner_key, outer_key) whose boxes meet.
 
-    With ``nested`` the inner feature takes only its lower-left cell, so each
-    pair appears once.  Otherwise both sides cover all their cells and the
-    pair is kept only in the cell holding the lower-left corner of the two
-    boxes' overlap, which is also unique.
+    Both sides cover all their cells and the pair is kept only in the cell holding the lower-left corner of the two
+    boxes' overlap, so it appears once.
     """
-    small = _small_enough(outer)
-    outer_cells = cell_cover(outer, [outer_key], cell_size)
+    inner_cells = cell_cover(inner, [inner_key], cell_size).join(
+        inner.select(inner_key, "xmin", "ymin", "xmax", "ymax"), inner_key
+    )
     outer_boxes = outer.select(
         outer_key, *[F.col(c).alias(f"o_{c}") for c in ("xmin", "ymin", "xmax", "ymax")]
     )
-    if nested:
-        inner_cells = inner.select(
-            inner_key, "xmin", "ymin", "xmax", "ymax",
-            G.cell_index("xmin", cell_size).alias("cell_x"),
-            G.cell_index("ymin", cell_size).alias("cell_y"),
-        )
-        fit = (
-            (F.col("xmin") >= F.col("o_xmin")) & (F.col("xmax") <= F.col("o_xmax"))
-            & (F.col("ymin") >= F.col("o_ymin")) & (F.col("ymax") <= F.col("o_ymax"))
-        )
-    else:
-        inner_cells = cell_cover(inner, [inner_key], cell_size).join(
-            inner.select(inner_key, "xmin", "ymin", "xmax", "ymax"), inner_key
-        )
-        fit = (
-            (F.col("xmin") <= F.col("o_xmax")) & (F.col("xmax") >= F.col("o_xmin"))
-            & (F.col("ymin") <= F.col("o_ymax")) & (F.col("ymax") >= F.col("o_ymin"))
-            & (G.cell_index(F.greatest("xmin", "o_xmin"), cell_size) == F.col("cell_x"))
-            & (G.cell_index(F.greatest("ymin", "o_ymin"), cell_size) == F.col("cell_y"))
-        )
-    outer_side = _maybe_broadcast(outer_cells.join(outer_boxes, outer_key), small)
-    return inner_cells.join(outer_side, ["cell_x", "cell_y"]).where(fit).select(inner_key, outer_key)
+    outer_side = cell_cover(outer, [outer_key], cell_size).join(outer_boxes, outer_key)
+    return inner_cells.join(outer_side, ["cell_x", "cell_y"]).where(
+        (F.col("xmin") <= F.col("o_xmax")) & (F.col("xmax") >= F.col("o_xmin"))
+        & (F.col("ymin") <= F.col("o_ymax")) & (F.col("ymax") >= F.col("o_ymin"))
+        & (G.cell_index(F.greatest("xmin", "o_xmin"), cell_size) == F.col("cell_x"))
+        & (G.cell_index(F.greatest("ymin", "o_ymin"), cell_size) == F.col("cell_y"))
+    ).select(inner_key, outer_key)
 
 
 def pair_test(
@@ -288,52 +244,3 @@ def pair_test(
         inner_key, outer_key,
         udf(F.col(inner_key), *flat_args("a"), F.col(outer_key), *flat_args("b")).alias(result),
     )
-
-
-def within_join(
-    inner: DataFrame,
-    outer: DataFrame,
-    inner_key: str,
-    outer_key: str,
-    cell_size: float = DEFAULT_CELL,
-) -> DataFrame:
-    """Pairs (inner_key, outer_key) where the inner geometry lies within the outer.
-
-    Both sides are polygon layers from :func:`polygon_layer`.
-    """
-    pairs = candidate_pairs(inner, outer, inner_key, outer_key, cell_size, nested=True)
-    tested = pair_test(pairs, inner, outer, inner_key, outer_key, within_udf, "within")
-    return tested.where("within").select(inner_key, outer_key)
-
-
-def points_in_polygons(
-    points: DataFrame,
-    polygons: DataFrame,
-    point_key: Sequence[str],
-    polygon_key: str,
-    x: str = "longitude",
-    y: str = "latitude",
-    cell_size: float = DEFAULT_CELL,
-) -> DataFrame:
-    """Pairs of point keys and polygon key where the point is in the closed area.
-
-    Points with a null or NaN coordinate match nothing.
-    """
-    small = _small_enough(polygons)
-    pts = points.where(
-        F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    ).select(*point_key, x, y,
-             G.cell_index(x, cell_size).alias("cell_x"), G.cell_index(y, cell_size).alias("cell_y"))
-    cells = cell_cover(polygons, [polygon_key], cell_size).join(
-        polygons.select(polygon_key, "xmin", "ymin", "xmax", "ymax"), polygon_key
-    )
-    cand = pts.join(_maybe_broadcast(cells, small), ["cell_x", "cell_y"]).where(
-        (F.col(x) >= F.col("xmin")) & (F.col(x) <= F.col("xmax"))
-        & (F.col(y) >= F.col("ymin")) & (F.col(y) <= F.col("ymax"))
-    ).select(*point_key, x, y, polygon_key)
-    cand = cand.repartition(*point_key)
-    geo = polygons.select(polygon_key, *[F.col(f"g_{k}").alias(f"b_{k}") for k in FLAT_PARTS])
-    located = cand.join(_maybe_broadcast(geo, small), polygon_key).withColumn(
-        "loc", locate_point_udf(F.col(x), F.col(y), *flat_args("b"))
-    )
-    return located.where(F.col("loc") >= 0).select(*point_key, polygon_key)

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geointake.operators.containment import within_join
 from geointake.operators.spatial import (
     candidate_pairs,
     interiors_meet_udf,
     pair_test,
     polygon_layer,
-    within_join,
 )
 from geointake.plans.ingest import REPORT_COLUMNS, valid_file_reports
 from geointake.session import new_work_dir
@@ -128,7 +128,7 @@ def footprints_outside_districts(spark: SparkSession, data_dir: str) -> DataFram
     dis = district_polygons(folder.districts)
     within = within_join(fps, dis, "doitt_id", "object_id").select("doitt_id").distinct()
     loose = fps.join(within, "doitt_id", "left_anti")
-    pairs = candidate_pairs(loose, dis, "doitt_id", "object_id", nested=False)
+    pairs = candidate_pairs(loose, dis, "doitt_id", "object_id")
     meets = (
         pair_test(pairs, loose, dis, "doitt_id", "object_id", interiors_meet_udf, "meets")
         .where("meets").select("doitt_id").distinct()

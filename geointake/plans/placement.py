@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geointake.operators.components import connected_components
+from geointake.operators.containment import points_in_polygons
 from geointake.operators.spatial import (
     FLAT_PARTS,
     candidate_pairs,
@@ -21,7 +22,6 @@ from geointake.operators.spatial import (
     intersects_udf,
     locate_point_udf,
     pair_test,
-    points_in_polygons,
     polygon_layer,
     shares_segment_udf,
     interiors_meet_udf,
@@ -137,7 +137,7 @@ def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     dis = district_polygons(DataFolder(spark, data_dir).districts)
     left = dis.withColumnRenamed("object_id", "object_id_a")
     right = dis.withColumnRenamed("object_id", "object_id_b")
-    pairs = candidate_pairs(left, right, "object_id_a", "object_id_b", nested=False).where(
+    pairs = candidate_pairs(left, right, "object_id_a", "object_id_b").where(
         F.col("object_id_a") < F.col("object_id_b")
     )
     touching = pair_test(pairs, left, right, "object_id_a", "object_id_b", intersects_udf, "meets").where("meets")
@@ -156,7 +156,7 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     fps = footprint_polygons(DataFolder(spark, data_dir).footprints)
     left = fps.withColumnRenamed("doitt_id", "a")
     right = fps.withColumnRenamed("doitt_id", "b")
-    pairs = candidate_pairs(left, right, "a", "b", cell_size=BUILDING_CELL, nested=False).where(
+    pairs = candidate_pairs(left, right, "a", "b", cell_size=BUILDING_CELL).where(
         F.col("a") < F.col("b")
     )
     links = pair_test(pairs, left, right, "a", "b", intersects_udf, "touch").where("touch").select(
@@ -192,7 +192,7 @@ def flooded_buildings(footprints: DataFrame, extents: DataFrame) -> DataFrame:
     """
     buildings = footprint_polygons(footprints)
     floods = polygon_layer(extents, "extent_id")
-    pairs = candidate_pairs(buildings, floods, "doitt_id", "extent_id", nested=False)
+    pairs = candidate_pairs(buildings, floods, "doitt_id", "extent_id")
     reached = pair_test(pairs, buildings, floods, "doitt_id", "extent_id", intersects_udf, "reached").where("reached")
     bins = footprints.where(F.col("bin").isNotNull()).select("doitt_id", "bin").distinct()
     return reached.join(bins, "doitt_id").groupBy("extent_id", "bin").agg(F.count(F.lit(1)).alias("footprints"))
