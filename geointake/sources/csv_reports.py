@@ -23,11 +23,12 @@ def read_report_csv(
     paths: str | Sequence[str],
     fields: Sequence[str],
     multiline: bool = True,
+    numbered: bool = True,
 ) -> DataFrame:
     """One row per data line: ``file_path``, ``line_no`` (1-based), the fields as text, ``malformed``.
 
     ``multiline`` allows quoted line breaks; it makes each file one task,
-    which also keeps line numbers exact.
+    which also keeps line numbers exact.  Without ``numbered`` there is no ``line_no``, and no shuffle.
     """
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
@@ -47,5 +48,7 @@ def read_report_csv(
         *fields,
         F.col(CORRUPT).isNotNull().alias("malformed"),
     )
+    if not numbered:
+        return lines.drop("_order")
     per_file = Window.partitionBy("file_path").orderBy("_order")
     return lines.withColumn("line_no", F.row_number().over(per_file).cast("int")).drop("_order")
