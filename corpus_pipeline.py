@@ -16,26 +16,49 @@ from geointake.session import new_work_dir
 from geointake.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own in each row, and that column's name.
+
+    They are stored with it, so that all later reads agree.  Decisions by number also reach rows whose ``doc_id`` is null or repeated.
+    """
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    path = f"{new_work_dir(docs.sparkSession, 'numbered')}/documents"
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that the quality classifier rejects."""
-    scores = quality.score_quality(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Without the rows whose text the quality classifier rejects.
+
+    Labels of the held-out fold are not learned from.  Without labels nothing is rejected.
+    """
+    rows, number = numbered(docs)
+    labels = read_table(spark, data_dir, "labels").where(quality.fold(F.col("doc_id")) != 0).select("doc_id", "quality")
+    known = rows.select("doc_id", number).join(labels, "doc_id").select(F.col(number).alias("doc_id"), "quality")
+    if known.where("quality IS NOT NULL").isEmpty():
+        return rows.select(docs.columns)
+    scores = quality.score_quality(rows.select(F.col(number).alias("doc_id"), "text"), known)
+    rejected = scores.where("predicted = 0").select(F.col("doc_id").alias(number))
+    return rows.join(rejected, number, "left_anti").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of near duplicates; of repeated rows one stays."""
+    rows, number = numbered(docs)
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col(number).alias("doc_id"), "text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias(number))
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that hold a benchmark passage."""
+    """Without the rows whose text holds a benchmark passage; null and empty texts hold none."""
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, with pseudonyms for personal data."""
+    """Every row, with pseudonyms for personal data; nulls stay null."""
     return pseudonyms.pseudonymize(docs, pseudonyms.pseudonym_key(spark))
 
 
