@@ -79,9 +79,10 @@ class BuildingStatusTable:
     aggregation over the rows up to it, and late files need no rewrite.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, report_files: DataFrame):
         self.spark = spark
         self.path = path
+        self.report_files = report_files
 
     def merge_files(self, valid_lines: DataFrame) -> None:
         """Merge all files that ``valid_lines`` holds; files merged before change nothing."""
@@ -95,11 +96,15 @@ class BuildingStatusTable:
         per_file.write.mode("append").parquet(self.path)
 
     def table(self, after_file: int | None = None) -> DataFrame:
-        """The status table now, or as it was after ``after_file`` in delivery order."""
+        """The status table now, or as it was after ``after_file`` in delivery order.
+
+        The manifest gives that file's place, as a file without valid lines has no entry of its own.
+        """
         entries = self.spark.read.parquet(self.path)
         order = F.struct("time_updated", "file_id")
         if after_file is not None:
-            last = entries.where(F.col("file_id") == after_file).select(order.alias("last")).limit(1)
+            place = F.struct(F.col("delivered_at").cast("timestamp_ntz").alias("time_updated"), "file_id")
+            last = self.report_files.where(F.col("file_id") == after_file).select(place.alias("last")).limit(1)
             entries = entries.join(F.broadcast(last), order <= F.col("last"))
         return entries.groupBy("bin").agg(
             F.min("time_updated").alias("first_seen"),
@@ -111,8 +116,9 @@ class BuildingStatusTable:
 
 def merge_building_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every file's valid lines into a building status table and return the table."""
-    status = BuildingStatusTable(spark, f"{new_work_dir(spark, 'merge_building_status')}/status")
-    status.merge_files(valid_file_reports(DataFolder(spark, data_dir)))
+    folder = DataFolder(spark, data_dir)
+    status = BuildingStatusTable(spark, f"{new_work_dir(spark, 'merge_building_status')}/status", folder.report_files)
+    status.merge_files(valid_file_reports(folder))
     return status.table()
 
 

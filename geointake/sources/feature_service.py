@@ -37,12 +37,13 @@ class Service(NamedTuple):
 
 
 def footprint_service(url: str) -> Service:
-    return Service(url, {}, "$offset", "$limit")
+    """Asks for a fixed order, so that no feature repeats or is lost between responses."""
+    return Service(url, {"$order": ":id"}, "$offset", "$limit")
 
 
 def district_service(url: str) -> Service:
-    """Asks for every row and field, with geometry, as GeoJSON."""
-    params = {"where": "1=1", "outFields": "*", "f": "geojson", "returnGeometry": "true"}
+    """Asks for every row and field, with geometry, as GeoJSON and in a fixed order."""
+    params = {"where": "1=1", "orderByFields": "OBJECTID", "outFields": "*", "f": "geojson", "returnGeometry": "true"}
     return Service(url, params, "resultOffset", "resultRecordCount")
 
 
@@ -80,7 +81,8 @@ def download_layer(
 
     Responses are fetched in waves that double in size, until one holds fewer
     than ``page_size`` features, so no total has to be known beforehand.  A
-    failed request fails the job.
+    failed request fails the job, and so does a response without features: services also answer
+    errors with status 200.
     """
     folder = new_work_dir(spark, "download_layer")
     first, wave = 1, 1
@@ -88,8 +90,12 @@ def download_layer(
         requests = page_requests(spark, service, first, first + wave, page_size)
         fetch_pages(requests, fetch).write.mode("append").parquet(folder)
         pages = spark.read.parquet(folder)
-        count = F.size(F.from_json("body", "features array<string>")["features"])
-        if not pages.where((F.col("response") >= first) & (count < page_size)).isEmpty():
+        features = F.from_json("body", "features array<string>")["features"]
+        new = pages.where(F.col("response") >= first)
+        wrong = new.where(features.isNull()).select(F.substring("body", 1, 200)).first()
+        if wrong:
+            raise RuntimeError(f"{service.url} answered without features: {wrong[0]}")
+        if not new.where(F.size(features) < page_size).isEmpty():
             return features_from_pages(pages, properties, keep=("response",))
         first, wave = first + wave, min(2 * wave, MAX_WAVE)
 

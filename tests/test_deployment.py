@@ -67,6 +67,13 @@ def test_failed_request_leaves_no_table(spark, tmp_path):
     assert not table_exists(spark, table)
 
 
+def test_an_error_body_with_a_good_status_fails(spark, tmp_path):
+    schema = spark.createDataFrame([], "object_id int").schema
+    with pytest.raises(RuntimeError, match="without features.*Too many requests"):
+        download_layer_table(spark, district_service("http://localhost/layer"), schema, f"{tmp_path}/districts", "districts",
+                             lambda url, params: '{"error": {"code": 429, "message": "Too many requests"}}')
+
+
 def test_last_week_equals_the_whole_summary(spark, sf001):
     weekly = weekly_damage_reports(spark, sf001)
     last = weekly.agg(F.max("week_start")).first()[0]
@@ -91,16 +98,21 @@ def test_repairs_move_rows_and_can_be_written_again(spark, tmp_path):
 def test_building_status_after_each_file(spark, sf001, tmp_path):
     folder = DataFolder(spark, sf001)
     valid = valid_file_reports(folder).checkpoint()
-    status = BuildingStatusTable(spark, f"{tmp_path}/status")
+    status = BuildingStatusTable(spark, f"{tmp_path}/status", folder.report_files)
     status.merge_files(valid)
     now = spark_rows(status.table())
     status.merge_files(valid)
     assert_same_bag(spark_rows(status.table()), now)
     files = [r.file_id for r in valid.select("time_updated", "file_id").distinct().orderBy("time_updated", "file_id").collect()]
     middle = files[len(files) // 2]
-    early = BuildingStatusTable(spark, f"{tmp_path}/early")
+    early = BuildingStatusTable(spark, f"{tmp_path}/early", folder.report_files)
     early.merge_files(valid.where(F.col("file_id").isin(files[:len(files) // 2 + 1])))
     assert_same_bag(spark_rows(status.table(after_file=middle)), spark_rows(early.table()))
+    # After a file without valid lines the table is as it was before it.
+    later = folder.report_files.where(F.col("file_id") == middle).select(F.lit(-1).cast("long").alias("file_id"), (
+        F.col("delivered_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("delivered_at"))
+    status.report_files = folder.report_files.select("file_id", "delivered_at").union(later)
+    assert_same_bag(spark_rows(status.table(after_file=-1)), spark_rows(early.table()))
 
 
 def test_mismatch_counts_equal_the_single_points(spark, sf001):
