@@ -132,9 +132,5 @@ def null_rules(rules: Mapping[str, str | Column]) -> Column:
     return rules_where(rules, "null")
 
 
-def failed_rules(rules: Mapping[str, str | Column]) -> Column:
-    return rules_where(rules, "false")
-
-
 def is_placeholder_bin(bin_: str | Column = "bin") -> Column:
     return _col(bin_).rlike(PLACEHOLDER_BIN_PATTERN)

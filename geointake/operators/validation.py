@@ -105,11 +105,3 @@ def report_validator(
         post_steps=post_steps,
         null_verdict=null_verdict,
     )
-
-
-def valid_rows(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col(TARGET) == VALID).drop(TARGET)
-
-
-def invalid_rows(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col(TARGET) == INVALID).drop(TARGET)
