@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geointake.operators.sessions import DAY, day_summary, episodes
 from geointake.operators.validation import TARGET, report_validator
 from geointake.plans.districts import FLAG_COUNTS
 from geointake.plans.ingest import (
@@ -143,6 +144,12 @@ def run_hourly_counts(spark: SparkSession, landing: str, schema: T.StructType, r
         *[F.count_if(F.col(flag)).alias(name) for flag, name in FLAG_COUNTS.items()],
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), *HOURLY_COLUMNS)
 
+    _keep_changed_groups(counts, results, checkpoint)
+
+
+def _keep_changed_groups(counts: DataFrame, results: str, checkpoint: str) -> None:
+    """Write the groups that each batch changes under ``batch=<id>``, until all new input is read."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -188,3 +195,23 @@ def run_watermarked_counts(spark: SparkSession, landing: str, schema: T.StructTy
         .start()
         .awaitTermination()
     )
+
+
+def run_outage_days(spark: SparkSession, landing: str, schema: T.StructType, results: str, checkpoint: str) -> None:
+    """Maintain each building's power-outage reports per day of submission; no report is too late."""
+    _use_rocksdb(spark)
+    reports = _valid_only(deduplicated(app_stream(spark, landing, schema)), keep="submitted_ts").where("no_electricity")
+    days = reports.groupBy("bin", F.to_date("submitted_at").alias(DAY)).agg(*day_summary("submitted_at"))
+    _keep_changed_groups(days, results, checkpoint)
+
+
+def outage_table(spark: SparkSession, results: str) -> DataFrame:
+    """The outages as of the last batch: a building's reports less than 24 hours apart are one.
+
+    A late report may join two outages, so they are put together from the days when read.
+    """
+    columns = ["first", "last", "n"]
+    latest = spark.read.parquet(results).groupBy("bin", DAY).agg(F.max_by(F.struct(*columns), "batch").alias("s"))
+    found = episodes(latest.select("bin", DAY, "s.*"), "bin")
+    return found.select("bin", F.col("started_at").cast("timestamp_ntz"), F.col("last_at").cast("timestamp_ntz").alias("last_reported_at"),
+                        F.col("n").alias("reports"))
