@@ -128,3 +128,20 @@ def to_geojson(geom: str | Column) -> Column:
 def cell_index(value: str | Column, cell_size: float) -> Column:
     """Grid cell of a coordinate: floor(value / cell_size), as an integer."""
     return F.floor(_col(value) / F.lit(cell_size)).cast("int")
+
+
+def curve_position(longitude: Column, latitude: Column) -> Column:
+    """Where a point lies on a Z-shaped curve over the globe (cells of about a metre); null for a null point.
+
+    The bits of both coordinates take turns, so points near each other mostly have close positions.
+    """
+
+    def spread(degrees: Column, span: int) -> Column:
+        cell = F.floor((degrees + span / 2) / span * (1 << 25)).cast("long")
+        bits = F.when(cell < 0, 0).when(cell >= 1 << 25, (1 << 25) - 1).otherwise(cell).cast("long")
+        for shift in (16, 8, 4, 2, 1):
+            kept = sum(1 << bit for bit in range(0, 64, 2 * shift) for bit in range(bit, bit + shift) if bit < 63)
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(kept).cast("long"))
+        return bits
+
+    return spread(longitude, 360).bitwiseOR(F.shiftleft(spread(latitude, 180), 1))

@@ -10,10 +10,13 @@ building named on a large share of all lines costs one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geointake.operators.containment import within_join
+from geointake.operators.hot_keys import spread_join
 from geointake.operators.spatial import (
     candidate_pairs,
     interiors_meet_udf,
@@ -74,7 +77,13 @@ def placed_counts(
     gives one pair, so repeated footprint rows and shared BINs multiply.
     """
     keys = keys or []
-    per_bin = flag_counts_by(valid.where(F.col("bin").isNotNull()), ["bin", *keys])
+    return place_counts(flag_counts_by(valid.where(F.col("bin").isNotNull()), ["bin", *keys]), footprints, within, keys)
+
+
+def place_counts(
+    per_bin: DataFrame, footprints: DataFrame, within: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Counts per BIN and ``keys`` summed per object_id of the districts that hold the BIN's footprints."""
     fp_rows = footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id")
     placed = per_bin.join(fp_rows, "bin").join(within, "doitt_id")
     return placed.groupBy("object_id", *keys).agg(
@@ -90,7 +99,11 @@ def district_summary_rows(
     ``within`` gives the footprints of each district where they are already known.
     """
     within = footprints_within_districts(footprints, districts) if within is None else within
-    per_district = placed_counts(valid, footprints, within)
+    return counts_by_geometry(placed_counts(valid, footprints, within), districts)
+
+
+def counts_by_geometry(per_district: DataFrame, districts: DataFrame) -> DataFrame:
+    """Counts per object_id summed per distinct district geometry text."""
     by_geometry = per_district.join(districts.select("object_id", "geometry"), "object_id").groupBy(
         "geometry"
     ).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
@@ -322,7 +335,7 @@ def placed_report_pairs(folder: DataFolder) -> DataFrame:
     valid, within = _valid_and_within(folder)
     fp_rows = folder.footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
     lines = valid.where(F.col("bin").isNotNull())
-    return lines.join(fp_rows, "bin").join(within, "doitt_id")
+    return spread_join(lines, fp_rows, "bin", ["file_id", "line_no"]).join(within, "doitt_id")
 
 
 def export_reports_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

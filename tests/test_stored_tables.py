@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, duck_rows, duckdb_views, spark_rows
 
+from geointake.functions.geometry import curve_position
+from geointake.operators.hot_keys import spread_join
 from geointake.operators.profile import column_profile
 from geointake.operators.sessions import DAY, day_summary, episodes
 from geointake.plans import statement_sql
@@ -18,6 +22,7 @@ from geointake.plans.deployment import profile_named_tables, withdraw_redelivere
 from geointake.plans.districts import COUNT_COLUMNS, district_summary_rows
 from geointake.plans.ingest import REPORT_COLUMNS, routed_file_reports
 from geointake.plans.layer_refresh import LayerVersions
+from geointake.plans.layers import layer_rows, write_in_place_order
 from geointake.plans.quality import redelivered_files
 from geointake.sources.report_store import ReportStore
 from geointake.sources.tables import DataFolder
@@ -117,3 +122,50 @@ def test_episodes_equal_a_plain_loop(spark):
     table = spark.createDataFrame(sorted(moments), "k string, t timestamp_ntz")
     days = table.groupBy("k", F.to_date("t").alias(DAY)).agg(*day_summary("t"))
     assert sorted(map(tuple, episodes(days, "k").collect())) == sorted(map(tuple, want))
+
+
+def test_curve_position_takes_bits_in_turn(spark):
+    rng = random.Random(2)
+    points = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(50)] + [(180.0, 90.0), (-180.0, -90.0), (None, 1.0)]
+
+    def place(x, y):
+        if x is None:
+            return None
+        cells = [min(int((v + span / 2) / span * 2**25), 2**25 - 1) for v, span in ((x, 360), (y, 180))]
+        return sum((cell >> bit & 1) << 2 * bit + turn for turn, cell in enumerate(cells) for bit in range(25))
+
+    table = spark.createDataFrame(points, "x double, y double")
+    assert [r[0] for r in table.select(curve_position(F.col("x"), F.col("y"))).collect()] == [place(*p) for p in points]
+
+
+def test_a_small_area_needs_few_row_groups(spark, tmp_path, sf01):
+    path = f"{tmp_path}/layer"
+    write_in_place_order(layer_rows(DataFolder(spark, sf01).footprints), path, row_group_bytes=50_000)
+    near, groups = [], 0
+    box = spark.read.parquet(path).agg(*[F.percentile(c, F.lit(0.5)) for c in ("xmin", "ymin")]).first()
+    for file in pathlib.Path(path).glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for g in range(meta.num_row_groups):
+            stats = {c.path_in_schema: c.statistics for c in map(meta.row_group(g).column, range(meta.num_columns))}
+            groups += 1
+            if all(stats[c].has_min_max and stats[c].min <= at + 0.001 and stats[c].max >= at - 0.001 for c, at in zip(("xmin", "ymin"), box)):
+                near.append(g)
+    assert groups >= 16 and len(near) <= groups / 4
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 100 != 1, F.col("id").cast("string")).alias("k"))
+    other = rows.select("k").distinct().withColumn("v", F.length("k")).unionByName(spark.createDataFrame([("hot", 7)], "k string, v int"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = spread_join(rows, other, "k", ["id"])
+        tasks = joined.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(t["count"] for t in tasks) == 6000 and max(t["count"] for t in tasks) < 4500
+        assert_same_bag(spark_rows(joined, ["id", "k", "v"]), spark_rows(rows.join(other, "k"), ["id", "k", "v"]))
+        assert spread_join(rows.limit(0), other, "k", ["id"]).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
