@@ -60,9 +60,14 @@ def cross_channel_matches(spark: SparkSession, data_dir: str, window_hours: int
     both = line_copies.unionByName(app_rows).withColumn("is_app", F.col("report_id").isNotNull())
     key = ["bin", *FLAG_FIELDS, "bucket"]
     line_key = F.when(~F.col("is_app"), F.struct("t", "file_id", "line_no"))
-    ordered = Window.partitionBy(*key).orderBy("t", "is_app", "file_id", "line_no", "report_id")
-    before = F.last(line_key, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(line_key, ignorenulls=True).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    order = ["t", "is_app", "file_id", "line_no", "report_id"]
+    # The next line is the last one seen when reading backwards: a frame up to the end of the
+    # group would be gone through again for each row.
+    before, after = (
+        F.last(line_key, ignorenulls=True).over(
+            Window.partitionBy(*key).orderBy(*directed).rowsBetween(Window.unboundedPreceding, 0))
+        for directed in (order, [F.desc(c) for c in order])
+    )
     near = both.withColumns({"prev": before, "next": after}).where("is_app")
     gap_prev = F.col("t") - F.col("prev.t")
     gap_next = F.col("next.t") - F.col("t")

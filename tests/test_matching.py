@@ -43,3 +43,8 @@ def test_address_matcher_is_accurate_on_held_out_files(spark, sf01):
     stats = matching.held_out_accuracy(valid_file_reports(folder)).first()
     assert stats["covered"] > 0.5 * stats["held_out"]
     assert stats["correct"] >= 0.9 * stats["covered"]
+
+
+def test_the_next_line_is_found_without_a_frame_per_row(spark, sf001):
+    plan = matching.cross_channel_matches(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
