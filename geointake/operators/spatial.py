@@ -43,9 +43,9 @@ def with_geometry(df: DataFrame, text_col: str = "geometry", geom_col: str = "ge
 
 
 def cell_cover(
-    df: DataFrame, keys: Sequence[str], cell_size: float = DEFAULT_CELL
+    df: DataFrame, keys: Sequence[str], cell_size: float = DEFAULT_CELL, margin: int = 0
 ) -> DataFrame:
-    """One row per grid cell a feature's box touches: keys, cell_x, cell_y.
+    """One row per grid cell a feature's box touches, or has within ``margin`` cells: keys, cell_x, cell_y.
 
     ``df`` needs xmin, ymin, xmax, ymax; features without a box are skipped.
     """
@@ -54,10 +54,10 @@ def cell_cover(
         boxed.select(
             *keys,
             F.explode(
-                F.sequence(G.cell_index("xmin", cell_size), G.cell_index("xmax", cell_size))
+                F.sequence(G.cell_index("xmin", cell_size) - margin, G.cell_index("xmax", cell_size) + margin)
             ).alias("cell_x"),
-            G.cell_index("ymin", cell_size).alias("_y0"),
-            G.cell_index("ymax", cell_size).alias("_y1"),
+            (G.cell_index("ymin", cell_size) - margin).alias("_y0"),
+            (G.cell_index("ymax", cell_size) + margin).alias("_y1"),
         )
         .select(*keys, "cell_x", F.explode(F.sequence("_y0", "_y1")).alias("cell_y"))
     )
@@ -140,14 +140,13 @@ def locate_point_udf(px: pd.Series, py: pd.Series, xs: pd.Series, ys: pd.Series,
 def distance_udf(px: pd.Series, py: pd.Series, xs: pd.Series, ys: pd.Series,
                  rings: pd.Series, parts: pd.Series) -> pd.Series:
     """Planar distance from a point to a shape's closed area."""
-    out = []
-    for x, y, *geo in zip(px, py, xs, ys, rings, parts):
-        shape = _shape(*geo)
-        if shape is None or shape.empty or x is None or y is None or pd.isna(x) or pd.isna(y):
-            out.append(None)
-        else:
-            out.append(planar.distance_to(shape, float(x), float(y)))
-    return pd.Series(out, dtype="object")
+    lengths = xs.map(len, na_action="ignore").fillna(0)
+    known = lengths[(lengths > 0) & px.notna() & py.notna()]
+    out = pd.Series(float("nan"), index=px.index)
+    for rows in _chunks(known):
+        shapes = list(zip(xs[rows], ys[rows], rings[rows], parts[rows]))
+        out[rows] = planar.distance_many(px[rows].to_numpy(), py[rows].to_numpy(), shapes)
+    return out
 
 
 FLAT_PARTS = ("xs", "ys", "rings", "parts")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 
 from jts import Jts, geojson_to_wkt
 
-from geointake.functions.planar import Shape, distance_to, interiors_meet, intersects, shares_segment, within
+from geointake.functions.planar import Shape, distance_many, distance_to, interiors_meet, intersects, shares_segment, within
 from geointake.plans import districts
 from geointake.sources.tables import DataFolder
 
@@ -263,3 +264,17 @@ def test_nearest_footprint_matches_brute_force(spark, request, folder_name):
     assert got.keys() == want.keys()
     for k, (dist, fid) in want.items():
         assert got[k][1] == fid and abs(got[k][0] - dist) <= 1e-12
+
+
+def test_distances_of_many_points_equal_those_of_each():
+    flat = [
+        ([0, 4, 4, 0, 0, 1, 1, 3, 3, 1], [0, 0, 4, 4, 0, 1, 3, 3, 1, 1], [5, 5], [2]),  # with a hole
+        ([0, 4, 4, 0], [0, 0, 4, 4], [4], [1]),  # not closed
+        ([2], [2], [1], [1]),  # one position
+        ([0, 4, 4, 4, 0], [0, 0, 0, 4, 0], [5], [1]),  # a position twice
+    ]
+    places = [(2.0, 2.0), (0.5, 0.5), (4.0, 1.0), (7.0, 8.0), (-1.0, 2.0)]
+    cases = [(x, y, f) for f in flat for x, y in places]
+    px, py, shapes = zip(*cases)
+    got = distance_many(np.array(px), np.array(py), list(shapes))
+    assert got.tolist() == [distance_to(Shape(*f), x, y) for x, y, f in cases]
