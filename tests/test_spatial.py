@@ -278,3 +278,16 @@ def test_distances_of_many_points_equal_those_of_each():
     px, py, shapes = zip(*cases)
     got = distance_many(np.array(px), np.array(py), list(shapes))
     assert got.tolist() == [distance_to(Shape(*f), x, y) for x, y, f in cases]
+
+
+def test_a_remote_point_meets_few_polygons(spark):
+    from geointake.operators import nearest
+
+    squares = [(20 * i + j, 0.001 * i, 0.001 * j, 0.001 * i + 0.0005, 0.001 * j + 0.0005) for i in range(20) for j in range(20)]
+    boxes = spark.createDataFrame([(*s, *s[1:3]) for s in squares], "k long, xmin double, ymin double, xmax double, ymax double, vx double, vy double")
+    points = spark.createDataFrame([(5.0, 7.0), (-3.0, 0.01), (0.00975, -2.0)], "x double, y double")
+    pairs = nearest._far_pairs(points, boxes, "k", "x", "y", 0.001).collect()
+    away = lambda p, s: max(s[1] - p.x, 0, p.x - s[3]) ** 2 + max(s[2] - p.y, 0, p.y - s[4]) ** 2
+    for p in points.collect():
+        met = {r.k for r in pairs if (r.x, r.y) == (p.x, p.y)}
+        assert min(squares, key=lambda s: away(p, s))[0] in met and len(met) <= 40
