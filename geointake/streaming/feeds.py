@@ -50,11 +50,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def report_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LANDING_SCHEMA).options(**CSV_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing)
+# How much a micro-batch of report files holds.  Files are small and many, so a bound on
+# their number would make as many batches as there are files.
+BATCH_BYTES = 1 << 30
+
+
+def report_file_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(LANDING_SCHEMA).options(
+        **CSV_OPTIONS, maxBytesPerTrigger=max_bytes_per_trigger).csv(landing)
 
 
 def run_file_ingest(
@@ -63,10 +66,10 @@ def run_file_ingest(
     manifest: DataFrame,
     store: ReportStore,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> None:
     """Ingest every file not yet processed, then stop (a restartable run)."""
-    stream = report_file_stream(spark, landing, max_files_per_trigger)
+    stream = report_file_stream(spark, landing, max_bytes_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumns(
