@@ -87,13 +87,12 @@ def run_file_ingest(
     query.awaitTermination()
 
 
-def app_stream(spark: SparkSession, landing: str, schema: T.StructType,
-               max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The app feed as a stream, with event times as TIMESTAMP for watermarks."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing).withColumns(
+def app_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
+    """The app feed as a stream, with event times as TIMESTAMP for watermarks.
+
+    All files that have arrived since the last run are one micro-batch, read in parallel.
+    """
+    return spark.readStream.schema(schema).parquet(landing).withColumns(
         {
             "received_ts": F.col("received_at").cast("timestamp"),
             "submitted_ts": F.col("submitted_at").cast("timestamp"),

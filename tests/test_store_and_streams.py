@@ -95,3 +95,11 @@ def test_late_files_count_and_open_hours_stay_open(spark, sf001, tmp_path):
     assert got == {at(9, 11, 0): 1, at(9, 10, 0): 1, at(3, 8, 0): 1, at(12, 1, 0): 1}
     closed = {r.window_start: r.total_reports for r in spark.read.parquet(open_hours).where(F.col("total_reports") > 0).collect()}
     assert closed == {at(9, 11, 0): 1, at(9, 10, 0): 1}
+
+
+def test_files_that_came_together_are_one_batch(spark, sf001, tmp_path):
+    at = dt.datetime(2026, 11, 9, 11, 30)
+    for report in range(3):
+        schema = land(spark, sf001, f"{tmp_path}/in", (report, at, at))
+    feeds.run_hourly_counts(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/c")
+    assert [(r.total_reports, r.batch) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [(3, 0)]
