@@ -141,3 +141,10 @@ def test_too_large_counts_are_errors(spark):
 def test_capped_load_takes_the_lowest_ids(spark, city):
     ids = sorted(r[0] for r in city[1].execute("SELECT doitt_id FROM footprints").fetchall())
     assert sorted(r.doitt_id for r in layers.load_footprints_capped(spark, city[0], 7).collect()) == ids[:7]
+
+
+def test_exported_reports_of_one_building_are_spread(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(districts, "write_feature_collections_by", lambda rows, *_: written.append(rows))
+    districts.export_reports_by_district(spark, sf001)
+    assert "_salt" in written[0]._jdf.queryExecution().optimizedPlan().toString()
