@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from geointake.operators.components import connected_components
 from geointake.operators.previous import with_previous
@@ -54,3 +55,14 @@ def test_components_on_a_long_chain(spark):
         assert got[i] == (0, 200)
     for i in range(200, 250):
         assert got[i] == (i, 1)
+
+
+def test_components_of_a_wide_mesh_settle_in_few_rounds(spark):
+    side = 60
+    at = lambda x, y: F.xxhash64(x, y)
+    cells = spark.range(side * side).select((F.col("id") % side).alias("x"), F.floor(F.col("id") / side).alias("y"))
+    nodes = cells.select(at("x", "y").alias("id"))
+    right = cells.where(F.col("x") < side - 1).select(at("x", "y").alias("src"), at(F.col("x") + 1, F.col("y")).alias("dst"))
+    up = cells.where(F.col("y") < side - 1).select(at("x", "y").alias("src"), at(F.col("x"), F.col("y") + 1).alias("dst"))
+    found = connected_components(nodes, right.union(up), max_rounds=12).groupBy("component").count().collect()
+    assert [(r["component"], r["count"]) for r in found] == [(nodes.agg(F.min("id")).first()[0], side * side)]
