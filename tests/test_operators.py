@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from geointake.operators.components import connected_components
+from geointake.operators.density import density_clusters
 from geointake.operators.previous import with_previous
 from geointake.operators.running import running_totals
 
@@ -66,3 +68,13 @@ def test_components_of_a_wide_mesh_settle_in_few_rounds(spark):
     up = cells.where(F.col("y") < side - 1).select(at("x", "y").alias("src"), at(F.col("x"), F.col("y") + 1).alias("dst"))
     found = connected_components(nodes, right.union(up), max_rounds=12).groupBy("component").count().collect()
     assert [(r["component"], r["count"]) for r in found] == [(nodes.agg(F.min("id")).first()[0], side * side)]
+
+
+def test_a_dense_area_stores_no_pairs_of_sub_cells(spark):
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
+    side = 0.0035  # about 40 points in each of 100 cells, all core but some at the border
+    points = spark.range(4000).select("id", (F.rand(1) * side).alias("x"), (F.rand(2) * side).alias("y"))
+    before = stored()
+    found = density_clusters(points, 0.0005, 50).groupBy("cluster_id").count().collect()
+    assert len(found) == 1 and found[0]["count"] > 3500
+    assert stored() - before < 10_000_000
