@@ -77,7 +77,7 @@ def _numbered(piece: Slice) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     distinct, first, which = np.unique(piece.hashes, return_index=True, return_inverse=True)
     ended = np.cumsum(_ENDS_PIECE[piece.raw])[piece.starts] + piece.row
     breaks = np.cumsum(np.diff(ended, prepend=-1) > 0)
-    slots = np.full(len(which) + breaks[-1], -1)
+    slots = np.full(len(which) + breaks[-1], -1, np.int32)  # a chunk has one for each word of its text
     slots[np.arange(len(which)) + breaks] = which
     words = pa.array([piece.data[a:b].tobytes() for a, b in zip(piece.starts[first], piece.ends[first])], pa.binary())
     return distinct, words.view(pa.string()), slots
@@ -86,11 +86,11 @@ def _numbered(piece: Slice) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 def _merged(chunk: int, lang: str, parts: list[tuple[np.ndarray, pa.Array, np.ndarray]]) -> pa.RecordBatch:
     hashes, words, slots = zip(*parts)
     distinct, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    which = np.append(which, -1)  # for the number -1
-    starts = np.cumsum([0, *map(len, hashes)])
-    slots = np.concatenate([which[np.where(part < 0, -1, part + start)] for part, start in zip(slots, starts)])
+    which = np.append(which, -1).astype(np.int32)  # for the number -1
+    starts = np.cumsum([0, *map(len, hashes)]).tolist()
+    slots = np.concatenate([which[np.where(part < 0, np.int32(-1), part + start)] for part, start in zip(slots, starts)])
     order = np.argsort(-np.bincount(slots[slots >= 0], minlength=len(distinct)), kind="stable")  # small numbers for frequent words pack well
-    number = np.empty(len(order) + 1, np.int64)
+    number = np.empty(len(order) + 1, np.int32)
     number[order], number[-1] = np.arange(len(order)), -1
     return _row(chunk, lang, pa.concat_arrays(words).take(pa.array(first[order])), np.arange(len(order)).reshape(-1, 1), number[slots])
 

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from geointake.llm import collocations
 
 
@@ -54,3 +57,10 @@ def test_large_counts_stay_exact_and_empty_tables_pass(spark):
     assert mined(spark, []) == []
     rows = [("en", "of the " * 60_000)]  # the counts' products times a million pass 64 bits
     assert mined(spark, rows) == sorted(plain_collocations(rows, 3, 10, 50, 2000))
+
+
+def test_the_number_of_a_word_takes_four_bytes():
+    text = next(collocations.slices(pa.array(["b a b, a"]), is_word=collocations._IN_WORD, accents=False))
+    slots = collocations._numbered(text)[2]
+    assert slots.dtype == np.int32
+    assert (slots < 0).tolist() == [True, False, False, False, True, False]
