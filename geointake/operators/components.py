@@ -1,10 +1,11 @@
 """Connected components of an edge list, by contraction with DataFrame joins.
 
-Each round every node moves to the neighbour that comes first in an order drawn
-anew, or stays, and then on to where that one went.  Edges follow their ends; those within one
+Each round every node moves to the neighbour that comes first in a random order, or stays, and then on to where
+that one went.  Edges follow their ends; those within one
 place vanish.  What remains shrinks by a constant factor a round, so wide
 meshes and long chains settle in a logarithmic number of rounds, and all rounds together
-shuffle little more than the first.  Edges are checkpointed each round so the lineage stays short.
+shuffle little more than the first.  An order serves two rounds: the first moves the centre of a star to the first of
+its neighbours, the second all others after it.  Edges are checkpointed each round so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint(eager=True)
 
 
-def _moves(links: DataFrame, round_no: int) -> DataFrame:
+def _moves(links: DataFrame, order: int) -> DataFrame:
     """(v, head): where each node that has an edge moves to, a node of its own component."""
-    place = lambda c: F.xxhash64(F.lit(round_no), c)
+    place = lambda c: F.xxhash64(F.lit(order), c)
     ends = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     first = ends.groupBy("src").agg(F.min_by("dst", place("dst")).alias("dst"))
     step = first.select(
@@ -50,7 +51,7 @@ def connected_components(
     while not links.isEmpty():
         if len(rounds) == max_rounds:
             raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-        moved = _moves(links, len(rounds))
+        moved = _moves(links, len(rounds) // 2)
         rounds.append(moved)
         links = _distinct_links(links.join(moved.toDF("src", "a"), "src").join(moved.toDF("dst", "b"), "dst").select(
             F.col("a").alias("src"), F.col("b").alias("dst")))

@@ -70,6 +70,13 @@ def test_components_of_a_wide_mesh_settle_in_few_rounds(spark):
     assert [(r["component"], r["count"]) for r in found] == [(nodes.agg(F.min("id")).first()[0], side * side)]
 
 
+def test_components_of_a_star_settle_in_two_rounds(spark):
+    edges = spark.range(1, 2000).select(F.lit(1000000).cast("long").alias("src"), F.col("id").alias("dst"))
+    nodes = edges.select(F.col("dst").alias("id")).union(edges.select("src").distinct())
+    found = connected_components(nodes, edges, max_rounds=2).groupBy("component", "component_size").count().collect()
+    assert [tuple(r) for r in found] == [(1, 2000, 2000)]
+
+
 def test_a_dense_area_stores_no_pairs_of_sub_cells(spark):
     stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
     side = 0.0035  # about 40 points in each of 100 cells, all core but some at the border
