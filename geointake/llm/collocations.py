@@ -1,8 +1,8 @@
 """Mine phrases whose words keep company: set-oriented mining of runs of words.
 
 Texts become relations of occurrences: for chunks of text of one language, the word at each
-position, stored in order of piece and position.  Each round counts the groups of k words, keeps the
-occurrences of frequent groups only, and merges the kept relation with itself one position on, which gives
+position, stored in order of piece and position.  Single words all stay.  Each later round counts the groups of k words,
+keeps the occurrences of frequent groups only, and merges the kept relation with itself one position on, which gives
 the groups of k+1 words.  A group that is frequent has frequent parts, so nothing is lost on the way.
 """
 
@@ -25,6 +25,7 @@ from geointake.sources.tables import read_table
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 CHUNK_BYTES = 16 << 20  # of text whose occurrences one row holds; a longer text has a row of its own
+PART_BYTES = 2 << 20  # of packed text whose groups are counted together, about two million words
 MAX_WORDS = 3
 MIN_COUNT = 10
 ABSORBED_PERCENT = 50
@@ -131,11 +132,23 @@ class _Chunk:
         total = np.repeat(text_hashes(pa.array([self.lang])), len(self.groups))
         for column in self.groups.T:
             total = mix(total * np.uint64(3) + hashes[column])
-        return total.view(np.int64)
-
-    def only(self, keys: np.ndarray) -> pa.RecordBatch:
-        """The row without the groups that aren't among the keys."""
-        kept = np.isin(self.keys(), keys)
+        return total
+
+    def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The groups ordered by part and hash, their hashes of 31 bits, the parts present and where each starts."""
+        keys = self.keys()
+        keys = (keys % np.uint64(parts) << np.uint64(31) | keys >> np.uint64(33)).view(np.int64)
+        order = np.argsort(keys)
+        present, starts = np.unique(keys[order] >> 31, return_index=True)
+        return order, keys[order] & (1 << 31) - 1, present, starts
+
+    def only(self, bits: dict[int, bytes], parts: int) -> pa.RecordBatch:
+        """The row without the groups whose bit isn't set; ``bits`` has those of each part, in order of hash."""
+        order, _, present, starts = self.dealt(parts)
+        kept = np.zeros(len(order), bool)
+        for part, groups in zip(present.tolist(), np.split(order, starts[1:])):
+            if part in bits:
+                kept[groups] = np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(groups))
         number = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1)
         used, codes = np.unique(self.groups[kept], return_inverse=True)
         codes = codes.reshape(-1, self.groups.shape[1])
@@ -152,22 +165,38 @@ def _frequent_only(relation: DataFrame, width: int, min_count: int) -> DataFrame
     """The occurrences of groups of ``width`` words that may be frequent over all chunks of a language.
 
     Groups are counted by a hash here, so two that share one may both stay; none is lost.
-    A group has one row for each chunk that holds it, whatever the number of its occurrences.
+    The hashes are dealt into parts.  A chunk sends those of a part in order, packed, and gets back a bit for each.
     """
+    # What packs well repeats itself, so the packed size bounds the groups of a part.
+    parts = 1 + (relation.agg(F.sum(F.length("slots"))).first()[0] or 0) // PART_BYTES
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 found = _Chunk(batch, i, width)
-                yield pa.record_batch([np.full(len(found.groups), found.chunk), found.keys(), found.counts], ["chunk", "key", "n"])
+                order, hashes, present, starts = found.dealt(parts)
+                counts = np.split(found.counts[order], starts[1:])
+                packed = [[_packed(np.diff(part, prepend=0)) for part in np.split(hashes, starts[1:])], [_packed(n) for n in counts]]
+                if len(present):
+                    yield pa.record_batch([pa.array(present), pa.array([found.chunk] * len(present)), *(pa.array(x, pa.binary()) for x in packed)],
+                                          ["part", "chunk", "hashes", "counts"])
+
+    def frequent(group: pa.Table) -> pa.Table:
+        hashes = [np.cumsum(_unpacked(x.as_py()), dtype=np.int32) for x in group["hashes"]]
+        counts = np.concatenate([_unpacked(x.as_py()) for x in group["counts"]])
+        _, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        kept = (np.bincount(which, counts) >= min_count)[which]
+        bits = [np.packbits(x).tobytes() if x.any() else None for x in np.split(kept, np.cumsum([len(x) for x in hashes])[:-1])]
+        return pa.table({"chunk": group["chunk"], "part": group["part"], "bits": pa.array(bits, pa.binary())}).drop_null()
 
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = [_Chunk(left, i, width).only(right["key"].to_numpy()) for i in range(left.num_rows if right.num_rows else 0)]
+        bits = dict(zip(right["part"].to_pylist(), right["bits"].to_pylist()))
+        rows = [_Chunk(left, i, width).only(bits, parts) for i in range(left.num_rows if bits else 0)]
         return pa.Table.from_batches(rows, rows[0].schema if rows else _row(0, "", pa.array([], pa.string()), np.zeros((0, 1)), np.zeros(0)).schema)
 
-    counted = relation.mapInArrow(keys, "chunk long, key long, n long").withColumn("all", F.sum("n").over(Window.partitionBy("key")))
-    frequent = counted.where(F.col("all") >= min_count).select("chunk", "key")
-    return relation.groupBy("chunk").cogroup(frequent.groupBy("chunk")).applyInArrow(keep, RELATION)
+    sent = relation.mapInArrow(keys, "part long, chunk long, hashes binary, counts binary")
+    marked = sent.groupBy("part").applyInArrow(frequent, "chunk long, part long, bits binary")
+    return relation.groupBy("chunk").cogroup(marked.groupBy("chunk")).applyInArrow(keep, RELATION)
 
 
 def _texts(relation: DataFrame, width: int) -> DataFrame:
@@ -195,7 +224,7 @@ def phrase_counts(
     relation = spark.read.parquet(f"{path}/occurrences")
     counted = []
     for width in range(1, max_words + 1):
-        if width < max_words:
+        if 1 < width < max_words:
             _frequent_only(relation, width, min_count).write.parquet(f"{path}/frequent-{width}")
             relation = spark.read.parquet(f"{path}/frequent-{width}")
         counted.append(_texts(relation, width).groupBy("lang", "phrase").agg(F.sum("n").alias("f"))

@@ -64,3 +64,21 @@ def test_the_number_of_a_word_takes_four_bytes():
     slots = collocations._numbered(text)[2]
     assert slots.dtype == np.int32
     assert (slots < 0).tolist() == [True, False, False, False, True, False]
+
+
+def test_groups_counted_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "PART_BYTES", 16)
+    rng = random.Random(3)
+    rows = [(rng.choice(["en", "de"]), " ".join(rng.choices("abcdefgh", k=40))) for _ in range(60)]
+    want = plain_collocations(rows, 4, 10, 50, 2000)
+    assert want and mined(spark, rows, 4, 10, 50, 2000) == sorted(want)
+
+
+def test_words_without_frequent_phrases_are_stored_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(collocations, "new_work_dir", lambda *_: str(tmp_path))
+    rng = random.Random(4)
+    text = " ".join(str(rng.randrange(1000)) for _ in range(50_000))
+    counts, _ = collocations.phrase_counts(spark.createDataFrame([("en", text)], "lang string, text string"))
+    assert counts.where("size = 1").count() == 1000
+    size = {folder.name: sum(f.stat().st_size for f in folder.glob("*.parquet")) for folder in tmp_path.iterdir()}
+    assert sum(size.values()) < 1.5 * size["occurrences"]
