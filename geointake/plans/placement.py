@@ -60,6 +60,20 @@ def points_in_own_footprint(points: DataFrame, keys: list[str], footprints: Data
         "inside", F.when(_has_point(), F.coalesce("hit", F.lit(False)))).drop("hit")
 
 
+def distinct_points_in_own_footprint(points: DataFrame, footprints: DataFrame) -> DataFrame:
+    """As :func:`points_in_own_footprint`, for ``points`` without repeated rows.
+
+    The points carry all their columns through the test, so they are read and shuffled for one branch only.
+    """
+    bins = footprints.where(F.col("bin").isNotNull()).select("bin", "doitt_id").distinct()
+    shapes = footprint_polygons(footprints).select("doitt_id", *[F.col(f"g_{k}") for k in FLAT_PARTS])
+    # A building without a shape, or a point without coordinates, has no location but stays.
+    located = points.join(bins, "bin").repartition(*points.columns).join(shapes, "doitt_id", "left").withColumn(
+        "loc", locate_point_udf(F.col("longitude"), F.col("latitude"), *flat_args("g")))
+    return located.groupBy(*points.columns).agg(F.max(F.col("loc") >= 0).alias("hit")).withColumn(
+        "inside", F.when(_has_point(), F.coalesce("hit", F.lit(False)))).drop("hit")
+
+
 def report_point_in_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid line's point lies in a footprint carrying its BIN."""
     folder = DataFolder(spark, data_dir)
@@ -79,7 +93,7 @@ def footprint_point_mismatch_by_source(spark: SparkSession, data_dir: str) -> Da
     reports = valid_file_reports(folder).select(*place).unionByName(
         valid_app_reports(folder.app_reports).withColumn("source", F.lit("app")).select(*place))
     points = reports.groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
-    per_source = points_in_own_footprint(points, place, folder.footprints).groupBy("source").agg(
+    per_source = distinct_points_in_own_footprint(points, folder.footprints).groupBy("source").agg(
         F.sum("n").alias("judged"),
         F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside"),
     ).withColumn("share", F.col("outside") / F.col("judged"))

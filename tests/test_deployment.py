@@ -15,6 +15,7 @@ from geointake.plans.districts import district_summary
 from geointake.plans.ingest import FILE_STORE_SCHEMA, valid_file_reports
 from geointake.plans.placement import (
     flooded_buildings,
+    distinct_points_in_own_footprint,
     footprint_point_mismatch_by_source,
     report_point_in_footprint,
 )
@@ -123,6 +124,17 @@ def test_mismatch_counts_equal_the_single_points(spark, sf001):
     assert_same_bag(spark_rows(got, want.columns), spark_rows(want))
 
 
+def test_distinct_points_are_judged_in_one_pass(spark):
+    footprints = spark.createDataFrame(
+        [(1, "A", square(0, 0, 1)), (2, "A", square(5, 5, 1)), (3, "B", None), (4, None, square(0, 0, 9))], "doitt_id long, bin string, geometry string")
+    rows = [("A", 5.5, 5.5), ("A", 3.0, 3.0), ("A", None, 5.5), ("B", 0.5, 0.5), ("C", 0.5, 0.5)]
+    points = spark.createDataFrame(rows, "bin string, longitude double, latitude double").crossJoin(spark.range(7, 8).withColumnRenamed("id", "n"))
+    got = distinct_points_in_own_footprint(points, footprints)
+    assert_same_bag(spark_rows(got.select("bin", "longitude", "n", "inside")),
+                    [("A", 5.5, 7, True), ("A", 3.0, 7, False), ("A", None, 7, None), ("B", 0.5, 7, False)])
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
 def test_flooded_buildings_touching_inside_and_in_parts(spark):
     parts = json.dumps({"type": "MultiPolygon", "coordinates": [
         json.loads(square(9, 9, 0.1))["coordinates"], json.loads(square(0.01, 0.01, 0.01))["coordinates"]]})
