@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geointake.operators.validation import Validator, report_validator
-from geointake.plans.ingest import FILE_STORE_SCHEMA, checked_file_lines, ingest_file_batch
+from geointake.operators.validation import TARGET, VALID, Validator, report_validator
+from geointake.plans.ingest import FILE_STORE_SCHEMA, checked_file_lines, ingest_file_batch, stored_rejections
 from geointake.sources.report_store import ReportStore
 
 # Takes address and zip columns; returns found_latitude and found_longitude for the same rows, null without an answer.
@@ -56,8 +56,10 @@ def ingest_with_geocoding(
     spark: SparkSession, report_files: DataFrame, report_rows: DataFrame, lookup: Lookup, root: str
 ) -> DataFrame:
     """Ingest files into new tables under ``root``; returns each accepted line's coordinates and verdict."""
-    answers = look_up(checked_file_lines(report_files, report_rows), lookup, f"{root}/answers")
-    validator = geocoding_validator(answers)
-    ingest_file_batch(report_files, report_rows, ReportStore(spark, f"{root}/reports", FILE_STORE_SCHEMA), 0, validator)
-    return checked_file_lines(report_files, report_rows, validator).select(
-        "file_id", "line_no", "latitude", "longitude", NEAR_ADDRESS, "verdict")
+    rejections = stored_rejections(report_rows)
+    answers = look_up(checked_file_lines(report_files, report_rows, rejections=rejections), lookup, f"{root}/answers")
+    # The lines meet the answers once; the tables and the result are both taken from what is kept then.
+    store, checked = ReportStore(spark, f"{root}/reports", FILE_STORE_SCHEMA), f"{root}/checked"
+    ingest_file_batch(report_files, report_rows, store, 0, geocoding_validator(answers), rejections, checked)
+    return spark.read.parquet(checked).select(
+        "file_id", "line_no", "latitude", "longitude", NEAR_ADDRESS, (F.col(TARGET) == VALID).alias("verdict"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from geointake.functions.parsing import boolean_ok, number_ok, parse_boolean, parse_double
 from geointake.operators.running import running_totals
 from geointake.operators.validation import TARGET, Validator, report_validator
-from geointake.session import ensure_checkpoint_dir, new_work_dir
+from geointake.session import new_work_dir
 from geointake.sources.report_store import BATCH, ReportStore
 from geointake.sources.tables import DataFolder
 
@@ -100,6 +100,17 @@ def file_rejections(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_rejections(lines: DataFrame) -> DataFrame:
+    """:func:`file_rejections` kept as a table, for use in several plans.
+
+    Spark knows the size of a stored table, so it sends a small one to the lines instead of shuffling them.
+    """
+    spark = lines.sparkSession
+    path, found = new_work_dir(spark, "file_rejections"), file_rejections(lines)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def accepted_lines(lines: DataFrame, rejections: DataFrame | None = None) -> DataFrame:
     """Lines of files without any bad cell."""
     rejections = file_rejections(lines) if rejections is None else rejections
@@ -138,6 +149,7 @@ def checked_file_lines(
     report_files: DataFrame,
     report_rows: DataFrame,
     validator: Validator | None = None,
+    rejections: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted lines, typed, cleaned and stamped, with every rule as a column.
 
@@ -146,7 +158,7 @@ def checked_file_lines(
     """
     validator = validator or report_validator()
     lines = report_rows.select("file_id", "line_no", *TEXT_FIELDS)
-    stamped = stamp_from_manifest(typed_lines(accepted_lines(lines)), report_files)
+    stamped = stamp_from_manifest(typed_lines(accepted_lines(lines, rejections)), report_files)
     return validator.rule_columns(stamped)
 
 
@@ -249,16 +261,21 @@ def ingest_file_batch(
     store: ReportStore,
     batch_id: str | int,
     validator: Validator | None = None,
+    rejections: DataFrame | None = None,
+    lines_path: str | None = None,
 ) -> DataFrame:
     """Ingest one batch of delivered files into ``store``; return per-file counts.
 
     The counts carry cumulative table totals after each file in delivery
-    order; the totals after the batch are logged.
+    order; the totals after the batch are logged.  ``lines_path`` also keeps every accepted line there as it
+    was checked, undecided ones with a null ``target``.
     """
     # One small table of rejected files serves both the routing and the counts.
-    ensure_checkpoint_dir(report_rows.sparkSession)
-    rejections = file_rejections(report_rows).checkpoint(eager=True)
-    routed = routed_file_reports(report_files, report_rows, validator, rejections=rejections)
+    rejections = stored_rejections(report_rows) if rejections is None else rejections
+    routed = routed_file_reports(report_files, report_rows, validator, lines_path is not None, rejections)
+    if lines_path:
+        routed.write.parquet(lines_path)
+        routed = report_rows.sparkSession.read.parquet(lines_path).where(F.col(TARGET).isNotNull())
     store.write_batch(routed, batch_id)
     stored = store.read().where(F.col(BATCH) == str(batch_id))
     counts = file_counts(report_files, report_rows, routed_file_counts(stored), rejections)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_bag, duck_rows, duckdb_views, spark_rows
 
@@ -51,3 +52,26 @@ def test_file_counts_add_up(spark, sf001, tmp_path):
             assert r["valid_rows"] + r["invalid_rows"] + r["dropped_rows"] == r["lines"]
         else:
             assert r["valid_rows"] == r["invalid_rows"] == r["dropped_rows"] == 0
+
+
+def test_rejected_files_are_left_out_without_shuffling_the_lines(spark, capsys):
+    # Made-up lines, too many for Spark to take a table made from them for small.
+    lines = spark.range(300_000).select(
+        (F.col("id") % 1000).alias("file_id"), F.col("id").cast("int").alias("line_no"),
+        *[F.when(F.col("id") == 5, "?").alias(c) for c in ingest.TEXT_FIELDS])
+    accepted = ingest.accepted_lines(lines, ingest.stored_rejections(lines))
+    accepted.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert accepted.count() == 300_000 - 300
+
+
+def test_checked_lines_are_kept_with_undecided_ones(spark, odd, tmp_path):
+    from geointake.sources.report_store import ReportStore
+    from geointake.sources.tables import DataFolder
+
+    folder, kept = DataFolder(spark, odd), str(tmp_path / "lines")
+    store = ReportStore(spark, str(tmp_path / "reports"), ingest.FILE_STORE_SCHEMA)
+    ingest.ingest_file_batch(folder.report_files, folder.report_rows, store, 0, lines_path=kept)
+    counts = {r.target: r["count"] for r in spark.read.parquet(kept).groupBy("target").count().collect()}
+    assert counts.pop(None) > 0
+    assert counts == store.counts()
