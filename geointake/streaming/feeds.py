@@ -48,6 +48,8 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Counting the rows of the state would look every key up once more as it is written.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 # How much a micro-batch of report files holds.  Files are small and many, so a bound on
@@ -129,6 +131,15 @@ def _valid_only(stream: DataFrame, keep: str = "submitted_ts") -> DataFrame:
     return routed.where(F.col(TARGET) == "valid")
 
 
+def _distinct_valid(stream: DataFrame, *columns: str) -> DataFrame:
+    """Valid app reports, each once, with only these columns.
+
+    Copies of a report are equal, so checking before the repeats are dropped keeps the other columns out of the
+    shuffle and invalid reports out of the state.
+    """
+    return deduplicated(_valid_only(stream).select("report_id", *columns))
+
+
 HOURLY_COLUMNS = ("total_reports", *FLAG_COUNTS.values())
 
 
@@ -202,8 +213,8 @@ def run_watermarked_counts(spark: SparkSession, landing: str, schema: T.StructTy
 def run_outage_days(spark: SparkSession, landing: str, schema: T.StructType, results: str, checkpoint: str) -> None:
     """Maintain each building's power-outage reports per day of submission; no report is too late."""
     _use_rocksdb(spark)
-    reports = _valid_only(deduplicated(app_stream(spark, landing, schema)), keep="submitted_ts").where("no_electricity")
-    days = reports.groupBy("bin", F.to_date("submitted_at").alias(DAY)).agg(*day_summary("submitted_at"))
+    outages = app_stream(spark, landing, schema).where("no_electricity")
+    days = _distinct_valid(outages, "bin", "submitted_at").groupBy("bin", F.to_date("submitted_at").alias(DAY)).agg(*day_summary("submitted_at"))
     _keep_changed_groups(days, results, checkpoint)
 
 

@@ -103,3 +103,12 @@ def test_files_that_came_together_are_one_batch(spark, sf001, tmp_path):
         schema = land(spark, sf001, f"{tmp_path}/in", (report, at, at))
     feeds.run_hourly_counts(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/c")
     assert [(r.total_reports, r.batch) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [(3, 0)]
+
+
+def test_only_what_is_counted_is_compared_for_repeats(spark, sf001, tmp_path, monkeypatch):
+    at, compared, drop_repeats = dt.datetime(2026, 11, 9, 11, 30), [], feeds.deduplicated
+    monkeypatch.setattr(feeds, "deduplicated", lambda stream: compared.append(stream.columns) or drop_repeats(stream))
+    schema = land(spark, sf001, f"{tmp_path}/in", (1, at, at), (1, at, at), (2, at, at))
+    feeds.run_outage_days(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/c")
+    assert compared == [["report_id", "bin", "submitted_at"]]
+    assert [(r.bin, r.reports) for r in feeds.outage_table(spark, f"{tmp_path}/out").collect()] == [("3000001", 2)]
