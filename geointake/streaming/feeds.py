@@ -151,8 +151,8 @@ def run_hourly_counts(spark: SparkSession, landing: str, schema: T.StructType, r
     current table is the newest row per window (see :func:`hourly_table`).
     """
     _use_rocksdb(spark)
-    deduped = deduplicated(app_stream(spark, landing, schema)).drop("received_ts")
-    counts = _valid_only(deduped).groupBy(F.window("submitted_ts", "1 hour").alias("w")).agg(
+    valid = _distinct_valid(app_stream(spark, landing, schema), "submitted_ts", *FLAG_COUNTS)
+    counts = valid.groupBy(F.window("submitted_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("total_reports"),
         *[F.count_if(F.col(flag)).alias(name) for flag, name in FLAG_COUNTS.items()],
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), *HOURLY_COLUMNS)
