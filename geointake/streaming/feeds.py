@@ -196,8 +196,10 @@ def run_watermarked_counts(spark: SparkSession, landing: str, schema: T.StructTy
     # Repeats are looked for within their hour, so a late report for an open hour still counts.
     hours = app_stream(spark, landing, schema).withWatermark("submitted_ts", lateness).withColumn(
         "w", F.window("submitted_ts", "1 hour"))
-    deduped = hours.dropDuplicates(["report_id", "w"])
-    counts = _valid_only(deduped.drop("received_ts"), keep="w").groupBy("w").agg(
+    # Every report moves the watermark on, so invalid ones are left out only after the repeats.
+    checked = report_validator().route(app_report_fields(hours, keep=("w",)), keep_unrouted=True)
+    deduped = checked.select("report_id", "w", TARGET).dropDuplicates(["report_id", "w"])
+    counts = deduped.where(F.col(TARGET) == "valid").groupBy("w").agg(
         F.count(F.lit(1)).alias("total_reports")
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "total_reports")
     (
