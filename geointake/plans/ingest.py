@@ -101,12 +101,13 @@ def file_rejections(lines: DataFrame) -> DataFrame:
 
 
 def stored_rejections(lines: DataFrame) -> DataFrame:
-    """:func:`file_rejections` kept as a table, for use in several plans.
+    """The ``file_id`` of every file with a bad cell, kept as a table for use in several plans.
 
     Spark knows the size of a stored table, so it sends a small one to the lines instead of shuffling them.
+    Line numbers aren't asked for, as lines read from CSV files are shuffled and sorted to number them.
     """
     spark = lines.sparkSession
-    path, found = new_work_dir(spark, "file_rejections"), file_rejections(lines)
+    path, found = new_work_dir(spark, "file_rejections"), file_rejections(lines).select("file_id")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
 

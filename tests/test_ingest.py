@@ -75,3 +75,11 @@ def test_checked_lines_are_kept_with_undecided_ones(spark, odd, tmp_path):
     counts = {r.target: r["count"] for r in spark.read.parquet(kept).groupBy("target").count().collect()}
     assert counts.pop(None) > 0
     assert counts == store.counts()
+
+
+def test_files_are_rejected_without_numbering_their_lines(spark):
+    # Made-up lines: the second file has a word where a number belongs.
+    lines = spark.createDataFrame([(1, "40.7"), (2, "north"), (2, "40.8")], "file_id long, latitude string").select(
+        "*", F.raise_error(F.lit("lines were numbered")).cast("int").alias("line_no"),
+        *[F.lit(None).cast("string").alias(c) for c in ingest.TEXT_FIELDS if c != "latitude"])
+    assert [r.file_id for r in ingest.stored_rejections(lines).collect()] == [2]
